@@ -86,3 +86,14 @@ def anchored_filter(anchors: DataFrame) -> Column | None:
     if inline is None:
         return None
     return inline.is_anchor(F.col("source_mint")) | inline.is_anchor(F.col("destination_mint"))
+
+
+def with_mint_anchor(df: DataFrame, anchors: DataFrame, col: str, kind_name: str, symbol_name: str) -> DataFrame:
+    """Add the anchor kind and symbol of one mint column (NULL when it is not an anchor)."""
+    inline = inline_anchors(anchors)
+    if inline is not None:
+        return df.select("*", inline.kind(F.col(col)).alias(kind_name), inline.symbol(F.col(col)).alias(symbol_name))
+    table = anchors.select(
+        F.col("mint").alias("_am"), F.col("kind").alias(kind_name), F.col("symbol").alias(symbol_name)
+    ).where(F.col("_am").isNotNull()).dropDuplicates(["_am"])
+    return df.join(table, df[col] == table["_am"], "left").drop("_am")

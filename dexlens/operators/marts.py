@@ -136,7 +136,7 @@ FROM u
 
 TOKEN_PRICES_SQL = f"""
 WITH p AS (SELECT *, CAST(price_in_anchor AS DECIMAL(38,9)) AS price_sol,
-                  CAST(price_in_anchor * sol_usd_price AS DECIMAL(38,18)) AS price_usd FROM token_state)
+                  CAST(CAST(price_in_anchor AS DECIMAL(20,9)) * sol_usd_price AS DECIMAL(38,18)) AS price_usd FROM token_state)
 SELECT token_mint, best_market, price_in_anchor, sol_usd_price, max_liquidity, last_updated, price_sol, price_usd,
   CAST(round(CAST(max_liquidity AS DECIMAL(38,9)) * CAST(price_sol AS DECIMAL(20,9)), 9) AS DECIMAL(38,9)) AS market_cap_sol,
   CAST({sql_round9_product('max_liquidity', 'price_usd')} AS DECIMAL(38,9)) AS market_cap_usd
