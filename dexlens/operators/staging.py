@@ -34,8 +34,11 @@ def clean_dex(col):
     return F.translate(col, '"', "")
 
 
-def stage_trades(trades: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Valid anchored swaps with direction, anchor and token amounts, price, USD volume and liquidity."""
+def stage_trades(trades: DataFrame, anchors: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid anchored swaps with direction, anchor and token amounts, price, USD volume and liquidity.
+
+    Columns named in `keep` (such as a feed's batch_id) are carried through in front.
+    """
     pushed = anchored_filter(anchors)
     valid = trades.where((F.col("amount_in") > 0) & (F.col("amount_out") > 0))
     if pushed is not None:
@@ -61,6 +64,7 @@ def stage_trades(trades: DataFrame, anchors: DataFrame) -> DataFrame:
         .otherwise(F.lit(Decimal("0")).cast(dec(38, 18)))
     )
     return sides.select(
+        *keep,
         *PASSTHROUGH,
         clean_dex(F.col("dex")).alias("dex"),
         *AFTER_DEX,

@@ -51,9 +51,10 @@ def _unpack(order: list[str], payload: list[str]) -> list:
 
 # ---------------------------------------------------------------- market state
 
-def market_rows(staged: DataFrame) -> DataFrame:
+def market_rows(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each staged row as a one-row market state."""
     return staged.select(
+        *by,
         "market",
         "source_mint",
         "destination_mint",
@@ -66,10 +67,10 @@ def market_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def merge_market_state(parts: DataFrame) -> DataFrame:
-    """One row per market from any number of market states or market rows."""
-    merged = parts.groupBy("market").agg(_pick_max(KEY_FIELDS, MARKET_PAYLOAD), F.max("last_updated").alias("last_updated"))
-    return merged.select("market", *_unpack(KEY_FIELDS, MARKET_PAYLOAD), "last_updated").select(*MARKET_STATE_COLUMNS)
+def merge_market_state(parts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per market (and per `by` columns) from any number of market states or market rows."""
+    merged = parts.groupBy(*by, "market").agg(_pick_max(KEY_FIELDS, MARKET_PAYLOAD), F.max("last_updated").alias("last_updated"))
+    return merged.select(*by, "market", *_unpack(KEY_FIELDS, MARKET_PAYLOAD), "last_updated").select(*by, *MARKET_STATE_COLUMNS)
 
 
 def build_market_state(staged: DataFrame) -> DataFrame:
@@ -79,9 +80,10 @@ def build_market_state(staged: DataFrame) -> DataFrame:
 
 # ----------------------------------------------------------------- token state
 
-def token_rows(staged: DataFrame) -> DataFrame:
+def token_rows(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each staged row with a token side as a one-row token state."""
     return staged.where(F.col("other_mint").isNotNull()).select(
+        *by,
         F.col("other_mint").alias("token_mint"),
         F.col("market").alias("best_market"),
         "price_in_anchor",
@@ -92,11 +94,11 @@ def token_rows(staged: DataFrame) -> DataFrame:
     )
 
 
-def merge_token_state(parts: DataFrame) -> DataFrame:
+def merge_token_state(parts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per token: the peak-liquidity row (ties to the latest) and the newest time."""
     order = ["max_liquidity", *KEY_FIELDS]
-    merged = parts.groupBy("token_mint").agg(_pick_max(order, TOKEN_PAYLOAD), F.max("last_updated").alias("last_updated"))
-    return merged.select("token_mint", *_unpack(order, TOKEN_PAYLOAD), "last_updated").select(*TOKEN_STATE_COLUMNS)
+    merged = parts.groupBy(*by, "token_mint").agg(_pick_max(order, TOKEN_PAYLOAD), F.max("last_updated").alias("last_updated"))
+    return merged.select(*by, "token_mint", *_unpack(order, TOKEN_PAYLOAD), "last_updated").select(*by, *TOKEN_STATE_COLUMNS)
 
 
 def build_token_state(staged: DataFrame) -> DataFrame:
@@ -110,12 +112,12 @@ def _zero9():
     return F.lit(Decimal("0")).cast(dec(20, 9))
 
 
-def trader_partials(staged: DataFrame) -> DataFrame:
+def trader_partials(staged: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per (trader, token) partial sums over staged rows with a non-empty token side."""
     buy = F.col("trade_direction") == "buy"
     sell = F.col("trade_direction") == "sell"
     rows = staged.where(F.col("other_mint").isNotNull() & (F.col("other_mint") != ""))
-    agg = rows.groupBy("trader", F.col("other_mint").alias("token_mint")).agg(
+    agg = rows.groupBy(*by, "trader", F.col("other_mint").alias("token_mint")).agg(
         F.count(F.lit(1)).alias("trade_count"),
         F.sum("volume_usd").alias("total_volume_usd"),
         F.sum(F.when(buy, F.col("token_amount")).otherwise(_zero9())).alias("tokens_bought"),
@@ -129,11 +131,12 @@ def trader_partials(staged: DataFrame) -> DataFrame:
         F.min("block_timestamp").alias("first_trade"),
         F.max("block_timestamp").alias("last_trade"),
     )
-    return _typed_trader_state(agg)
+    return _typed_trader_state(agg, by)
 
 
-def _typed_trader_state(df: DataFrame) -> DataFrame:
+def _typed_trader_state(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return df.select(
+        *by,
         "trader",
         "token_mint",
         F.col("trade_count").cast("bigint").alias("trade_count"),
@@ -148,9 +151,9 @@ def _typed_trader_state(df: DataFrame) -> DataFrame:
     )
 
 
-def merge_trader_state(parts: DataFrame) -> DataFrame:
+def merge_trader_state(parts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per position from partial trader states: counts and sums add, bounds widen."""
-    agg = parts.groupBy("trader", "token_mint").agg(
+    agg = parts.groupBy(*by, "trader", "token_mint").agg(
         F.sum("trade_count").alias("trade_count"),
         F.sum("total_volume_usd").alias("total_volume_usd"),
         *[F.sum(c).alias(c) for c in TRADER_SUMS],
@@ -159,7 +162,7 @@ def merge_trader_state(parts: DataFrame) -> DataFrame:
         F.min("first_trade").alias("first_trade"),
         F.max("last_trade").alias("last_trade"),
     )
-    return _typed_trader_state(agg)
+    return _typed_trader_state(agg, by)
 
 
 def build_trader_state(staged: DataFrame) -> DataFrame:
