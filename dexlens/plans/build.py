@@ -87,3 +87,62 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 24 declared data tests over a fresh build, as a stored report."""
     relations = refresh(spark, read_trades(spark, folder), read_anchors(spark, folder), work_dir(spark, "quality_report"))
     return relations["quality_report"]
+
+
+def _layers_sql(trades_cte: str = "") -> str:
+    """Reference SQL CTEs for every layer, over `trades` or over a CTE replacing it."""
+    from dexlens.operators.staging import staged_sql
+
+    source = "seed_trades" if trades_cte else "trades"
+    head = f"{trades_cte}, " if trades_cte else ""
+    return (
+        f"{head}staged AS ({staged_sql(source)}), market_state AS ({S.MARKET_STATE_SQL}), "
+        f"token_state AS ({S.TOKEN_STATE_SQL}), trader_state AS ({S.TRADER_STATE_SQL}), "
+        f"market_prices AS ({M.MARKET_PRICES_SQL}), token_prices AS ({M.TOKEN_PRICES_SQL}), trader_pnl AS ({M.TRADER_PNL_SQL})"
+    )
+
+
+def _layer_counts_select(names: list[str], label: str) -> str:
+    source = {"staged_trades": "staged"}
+    return " UNION ALL ".join(f"SELECT '{n}' AS {label}, count(*) AS rows FROM {source.get(n, n)}" for n in names)
+
+
+def _quality_select() -> str:
+    source = {"staged_trades": "staged"}
+    parts = []
+    for rel in Q.REPORT_ORDER:
+        table = source.get(rel, rel)
+        for col in Q.NOT_NULL[rel]:
+            parts.append(f"SELECT '{rel}' AS relation, '{col}' AS column_name, 'not_null' AS test, count(*) FILTER (WHERE {col} IS NULL) AS failures FROM {table}")
+        if rel in Q.UNIQUE:
+            col = Q.UNIQUE[rel]
+            parts.append(
+                f"SELECT '{rel}', '{col}', 'unique', (SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1))"
+            )
+    parts.append("SELECT 'staged_trades', 'anchor_mint', 'accepted_values', count(*) FILTER (WHERE anchor_mint IS NOT NULL AND anchor_mint NOT IN (SELECT mint FROM anchor_tokens)) FROM staged")
+    parts.append("SELECT 'trader_pnl', 'position_status', 'accepted_values', count(*) FILTER (WHERE position_status IS NOT NULL AND position_status NOT IN ('OPEN', 'CLOSED')) FROM trader_pnl")
+    return " UNION ALL ".join(parts)
+
+
+FULL_REFRESH_SQL = f"WITH {_layers_sql()} {_layer_counts_select(LAYERS, 'layer')}"
+QUALITY_REPORT_SQL = f"WITH {_layers_sql()} {_quality_select()}"
+
+
+def _seed_sql() -> str:
+    from dexlens.schema import TRADE_NAMES
+    from dexlens.sources.csv_lines import LOAD_TRADES_CSV_SQL
+
+    return f"seed_trades AS (SELECT {', '.join(TRADE_NAMES)} FROM ({LOAD_TRADES_CSV_SQL}))"
+
+
+SEED_AND_BUILD_SQL = (
+    f"WITH {_layers_sql(_seed_sql())} {_layer_counts_select(LAYERS, 'layer')} "
+    "UNION ALL SELECT 'seed_rows', count(*) FROM seed_trades"
+)
+LAYER_COUNTS_SQL = f"WITH {_layers_sql()} " + _layer_counts_select(["staged_trades", "market_prices", "token_prices", "trader_pnl"], "relation")
+SQL_VIEWS_SQL = f"WITH {_layers_sql()} " + _layer_counts_select(["staged_trades", "market_prices", "token_prices", "trader_pnl"], "view_name")
+INGEST_TRADES_SQL = """
+SELECT CAST(substr(block_timestamp, 1, 10) AS DATE) AS block_date, count(*) AS rows, count(DISTINCT market) AS markets,
+  min(block_timestamp) AS first_ts, max(block_timestamp) AS last_ts
+FROM trades GROUP BY 1
+"""

@@ -93,7 +93,7 @@ def approx_trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return A.approx_trade_size_quantiles(J.staged(spark, folder))
 
 
-def market_state_as_of(spark: SparkSession, folder: str, as_of: str = "2025-09-16 00:00:00") -> DataFrame:
+def market_state_as_of(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Market state rebuilt from the staged rows with block time at or before `as_of` (UTC)."""
     rows = A.market_state_as_of(J.staged(spark, folder), as_of)
     return S.market_state_view(S.build_market_state(rows))
@@ -131,9 +131,7 @@ def feed_replay_check(spark: SparkSession, folder: str) -> DataFrame:
     return A.feed_replay_check(read_feed(spark, folder))
 
 
-def freshness_check(
-    spark: SparkSession, folder: str, as_of: str = "2025-10-03 00:00:00", max_age_seconds: int = 86400
-) -> DataFrame:
+def freshness_check(spark: SparkSession, folder: str, as_of: str, max_age_seconds: int) -> DataFrame:
     tables = {"trades": read_trades(spark, folder), "trade_feed": read_feed(spark, folder)}
     return Q.freshness(tables, as_of, max_age_seconds)
 
@@ -211,7 +209,7 @@ def load_trades_csv(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.parquet(os.path.join(out, "trades"))
 
 
-def retention_purge(spark: SparkSession, folder: str, as_of: str = "2025-09-25 00:00:00", out: str | None = None) -> DataFrame:
+def retention_purge(spark: SparkSession, folder: str, as_of: str, out: str | None = None) -> DataFrame:
     """Opt-in retention: 7 days of staging (expired date partitions dropped), 30 days of state input.
 
     Staging is written partitioned by date, the partitions before the 7-day
@@ -271,10 +269,16 @@ POSITIONS_WITH_PRICES_ORACLE = with_ctes(J.TRADER_STATE_CTE, A.POSITIONS_WITH_PR
 OPEN_POSITIONS_ORACLE = with_ctes(J.TRADER_PNL_CTE, A.OPEN_POSITIONS_SQL)
 BLANK_TOKEN_ROWS_ORACLE = with_ctes(J.STAGED_CTE, A.BLANK_TOKEN_ROWS_SQL)
 TRADES_PER_SECOND_ORACLE = with_ctes(J.STAGED_CTE, A.TRADES_PER_SECOND_SQL)
-MARKET_STATE_AS_OF_ORACLE = (
-    f"WITH staged AS (SELECT * FROM ({J.STAGE_TRADES_SQL}) WHERE block_timestamp <= TIMESTAMP '2025-09-16 00:00:00') "
-    + S.MARKET_STATE_SQL
-)
+
+
+def market_state_as_of_sql(as_of: str) -> str:
+    """Reference SQL of market_state_as_of for one `as_of` (UTC, 'YYYY-MM-DD HH:MM:SS')."""
+    return (
+        f"WITH staged AS (SELECT * FROM ({J.STAGE_TRADES_SQL}) WHERE block_timestamp <= TIMESTAMP '{as_of}') "
+        + S.MARKET_STATE_SQL
+    )
+
+
 POSITION_RUNNING_BALANCE_ORACLE = with_ctes(J.STAGED_CTE, POSITION_RUNNING_BALANCE_SQL)
 MINT_DIRECTORY_ORACLE = A.MINT_DIRECTORY_SQL
 DEX_NAMES_ORACLE = A.DEX_NAMES_SQL
@@ -287,10 +291,21 @@ NORMALIZED_TRADES_ORACLE = with_ctes(NORMALIZED_CTE, C.NORMALIZED_TRADES_SQL)
 ORIENTED_MARKET_PRICES_ORACLE = with_ctes(NORMALIZED_CTE, C.ORIENTED_MARKET_PRICES_SQL)
 CURRENT_TOKEN_PRICES_ORACLE = with_ctes(ORIENTED_CTE, C.CURRENT_TOKEN_PRICES_SQL)
 COST_BASIS_PNL_ORACLE = with_ctes(CURRENT_CTE, C.COST_BASIS_PNL_SQL)
-FRESHNESS_CHECK_ORACLE = """
-SELECT table_name, newest, CAST(epoch(TIMESTAMP '2025-10-03 00:00:00') - epoch(newest) AS BIGINT) AS age_seconds,
-  epoch(TIMESTAMP '2025-10-03 00:00:00') - epoch(newest) <= 86400 AS fresh
+
+
+def freshness_check_sql(as_of: str, max_age_seconds: int) -> str:
+    """Reference SQL of freshness_check for one `as_of` and age limit."""
+    return f"""
+SELECT table_name, newest, CAST(epoch(TIMESTAMP '{as_of}') - epoch(newest) AS BIGINT) AS age_seconds,
+  epoch(TIMESTAMP '{as_of}') - epoch(newest) <= {int(max_age_seconds)} AS fresh
 FROM (SELECT 'trades' AS table_name, max(TRY_CAST(substr(block_timestamp, 1, 19) AS TIMESTAMP)) AS newest FROM trades
       UNION ALL
       SELECT 'trade_feed', max(TRY_CAST(substr(block_timestamp, 1, 19) AS TIMESTAMP)) FROM trade_feed)
 """
+
+
+def multi_hop_token_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Token prices in SOL reached through chains of token-to-token pools."""
+    from dexlens.operators.multihop import multi_hop_token_prices as walk
+
+    return walk(read_trades(spark, folder), read_anchors(spark, folder))

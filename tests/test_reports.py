@@ -19,7 +19,6 @@ CASES = [
     ("open_positions", R.OPEN_POSITIONS_ORACLE),
     ("blank_token_rows", R.BLANK_TOKEN_ROWS_ORACLE),
     ("trades_per_second", R.TRADES_PER_SECOND_ORACLE),
-    ("market_state_as_of", R.MARKET_STATE_AS_OF_ORACLE),
     ("position_running_balance", R.POSITION_RUNNING_BALANCE_ORACLE),
     ("mint_directory", R.MINT_DIRECTORY_ORACLE),
     ("dex_names", R.DEX_NAMES_ORACLE),
@@ -32,7 +31,6 @@ CASES = [
     ("oriented_market_prices", R.ORIENTED_MARKET_PRICES_ORACLE),
     ("current_token_prices", R.CURRENT_TOKEN_PRICES_ORACLE),
     ("cost_basis_pnl", R.COST_BASIS_PNL_ORACLE),
-    ("freshness_check", R.FRESHNESS_CHECK_ORACLE),
     ("load_trades_csv", LOAD_TRADES_CSV_SQL),
 ]
 
@@ -42,3 +40,15 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same(getattr(R, name)(spark, folder), duck(folder), sql)
+
+
+@pytest.mark.parametrize("as_of", ["2025-09-16 00:00:00", "2025-09-01 00:30:00", "2030-01-01 00:00:00"])
+def test_market_state_as_of(spark, sf, as_of):
+    assert_same(R.market_state_as_of(spark, sf, as_of), duck(sf), R.market_state_as_of_sql(as_of))
+
+
+@pytest.mark.parametrize("as_of,max_age", [("2025-10-03 00:00:00", 86400), ("2025-09-30 12:00:00", 3600)])
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_freshness_check(spark, request, which, as_of, max_age):
+    folder = request.getfixturevalue(which)
+    assert_same(R.freshness_check(spark, folder, as_of, max_age), duck(folder), R.freshness_check_sql(as_of, max_age))
