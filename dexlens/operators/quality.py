@@ -136,3 +136,25 @@ SELECT coalesce(m.trader, f.trader) AS trader, coalesce(m.token_mint, f.token_mi
   m.realized_pnl_sol AS mart_pnl_sol, f.flow_pnl_sol, coalesce(m.realized_pnl_sol = f.flow_pnl_sol, false) AS matches
 FROM trader_pnl m FULL OUTER JOIN f ON m.trader = f.trader AND m.token_mint = f.token_mint
 """
+
+
+def not_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows where `col` is NULL."""
+    return df.where(F.col(col).isNull())
+
+
+def unique(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Key values (non-NULL) that occur more than once, with their count."""
+    keyed = df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
+    return keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+
+
+def accepted_values(df: DataFrame, col: str, values: list) -> DataFrame:
+    """Non-NULL rows whose `col` is outside `values`."""
+    return df.where(F.col(col).isNotNull() & ~F.col(col).isin(values))
+
+
+def relationships(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
+    """Child rows whose non-NULL key has no parent row."""
+    parent_keys = parent.select(F.col(parent_key or key).alias(key)).where(F.col(key).isNotNull())
+    return child.where(F.col(key).isNotNull()).join(parent_keys, key, "left_anti")

@@ -62,22 +62,31 @@ def build_trader_state(spark: SparkSession, folder: str) -> DataFrame:
     return S.trader_state_view(trader_state_table(spark, folder))
 
 
+def _mart(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def market_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """The market price mart, finished from a stored market state."""
-    state = market_state_table(spark, folder)
-    return M.market_prices(state, read_anchors(spark, folder))
+    """The market price mart, finished from a stored market state and stored itself."""
+    base = work_dir(spark, "market_prices")
+    state = market_state_table(spark, folder, os.path.join(base, "market_state"))
+    return _mart(spark, M.market_prices(state, read_anchors(spark, folder)), os.path.join(base, "market_prices"))
 
 
 def token_prices(spark: SparkSession, folder: str) -> DataFrame:
-    return M.token_prices(token_state_table(spark, folder))
+    """The token price mart, finished from a stored token state and stored itself."""
+    base = work_dir(spark, "token_prices")
+    state = token_state_table(spark, folder, os.path.join(base, "token_state"))
+    return _mart(spark, M.token_prices(state), os.path.join(base, "token_prices"))
 
 
 def trader_pnl(spark: SparkSession, folder: str) -> DataFrame:
-    """The trader P&L mart: trader and token state built from the same staged rows, then joined."""
+    """The trader P&L mart: trader and token state built from the same staged rows, joined and stored."""
     base = work_dir(spark, "trader_pnl")
     trader = trader_state_table(spark, folder, os.path.join(base, "trader_state"))
     token = token_state_table(spark, folder, os.path.join(base, "token_state"))
-    return M.trader_pnl(trader, token)
+    return _mart(spark, M.trader_pnl(trader, token), os.path.join(base, "trader_pnl"))
 
 
 def lazy_market_prices(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,12 +22,13 @@ def with_block_date(trades: DataFrame) -> DataFrame:
 def write_trades(trades: DataFrame, path: str, mode: str = "append") -> None:
     """Write trades partitioned by block_date, ordered in each partition by hour, trader and market.
 
-    Range partitioning on (date, hour, trader, market) balances the write
-    tasks even when one day or one market dominates, and each task writes
+    Range partitioning on (date, hour, trader, market, chain position)
+    balances the write tasks even when one day, market or wallet dominates
+    (the trailing chain fields split a hot prefix), and each task writes
     sorted files for a narrow slice of dates.
     """
     dated = with_block_date(trades).withColumn("_hour", F.substring("block_timestamp", 12, 2))
-    keys = ["block_date", "_hour", "trader", "market"]
+    keys = ["block_date", "_hour", "trader", "market", "slot", "transaction_index", "instruction_index", "signature"]
     (
         dated.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)

@@ -27,3 +27,21 @@ def read_trade_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_anchors(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ANCHOR_SCHEMA).parquet(table_path(folder, "anchor_tokens"))
+
+
+def read_trades_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Seed CSV files with a header, every field double-quoted and inner quotes doubled, typed by the declared schema.
+
+    The escape character is the quote itself, so a field written as
+    ``\"\"\"pondswap\"\"\"`` reads back as ``"pondswap"``; decimals in E notation
+    parse directly into decimal(20,9).  Lines that do not fit the schema are
+    dropped here; ``dexlens.sources.csv_lines`` keeps them in a quarantine instead.
+    """
+    return (
+        spark.read.schema(TRADES_SCHEMA)
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("mode", "DROPMALFORMED")
+        .csv(path)
+    )

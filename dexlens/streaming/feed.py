@@ -34,7 +34,7 @@ def delivery_boundaries(feed: DataFrame, chunks: int) -> list[int]:
     """Arrival-time cut points (microseconds) splitting deliveries into about `chunks` groups."""
     micros = feed.select(F.unix_micros("arrived_at").cast("double").alias("t"))
     probs = [i / chunks for i in range(1, chunks)]
-    cuts = micros.approxQuantile("t", probs, 0.0) if probs else []
+    cuts = micros.approxQuantile("t", probs, 0.001) if probs else []
     return sorted({int(c) for c in cuts})
 
 

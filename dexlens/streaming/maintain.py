@@ -2,16 +2,18 @@
 
 Storage layout under one store folder (shared storage):
 
-    parts/<kind>/batch_id=N/   partial state of feed batch N
-    ledger/epoch=E/            (batch_id, arrived_at) committed by micro-batch E
+    parts/<kind>/batch_id=N/epoch=E/   partial state of the rows of feed batch N read by micro-batch E
+    ledger/epoch=E/                    (batch_id, arrived_at) committed by micro-batch E
     snapshots/<kind>/snapshot=K/        a compacted state
-    snapshots/<kind>/_meta/snapshot=K/  the last batch_id that snapshot covers
+    snapshots/<kind>/_meta/snapshot=K/  the last batch_id and micro-batch that snapshot covers
 
 Each micro-batch (``foreachBatch``) keeps each batch's earliest delivery,
 drops batches already committed from an earlier delivery, stages the rows
-once, and overwrites the partials of its batch ids (dynamic partition
+once, and overwrites its own (batch_id, epoch) partials (dynamic partition
 overwrite), so a replayed micro-batch replaces its own output instead of
-adding to it.  Only then is its ledger entry written.  Readers merge the
+adding to it, and a delivery spread over several files may be read by
+several micro-batches without one piece replacing another.  Only then is
+its ledger entry written.  Readers merge the
 newest snapshot with the committed partials of later batches only, so a
 reader never sees a half-written batch, and trader and token state are read
 against the same ledger.  Late rows need no watermark: every state is a
@@ -94,7 +96,8 @@ class StateStore:
     def ledger(self, spark: SparkSession) -> DataFrame:
         if not self.exists(spark, self.ledger_path):
             return spark.createDataFrame([], "batch_id bigint, arrived_at timestamp, epoch bigint")
-        return spark.read.parquet(self.ledger_path).select("batch_id", "arrived_at", "epoch")
+        ledger = spark.read.parquet(self.ledger_path)
+        return ledger.select("batch_id", "arrived_at", F.col("epoch").cast("bigint").alias("epoch"))
 
     def snapshot_ids(self, spark: SparkSession, kind: str) -> list[int]:
         meta = os.path.join(self.snapshot_root(kind), "_meta")
@@ -103,30 +106,33 @@ class StateStore:
         fs, p = self._fs(spark, meta)
         return sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p) if s.getPath().getName().startswith("snapshot="))
 
-    def write_snapshot(self, spark: SparkSession, kind: str, state: DataFrame, last_batch_id: int) -> int:
+    def write_snapshot(self, spark: SparkSession, kind: str, state: DataFrame, last_batch_id: int, last_epoch: int) -> int:
         """Write a new snapshot (never over an existing one) and record the last batch it covers."""
         ids = self.snapshot_ids(spark, kind)
         new_id = (ids[-1] + 1) if ids else 0
         S.write_state(state, os.path.join(self.snapshot_root(kind), f"snapshot={new_id}"), KEYS[kind])
-        meta = spark.createDataFrame([(new_id, int(last_batch_id))], "snapshot bigint, last_batch_id bigint")
+        meta = spark.createDataFrame(
+            [(new_id, int(last_batch_id), int(last_epoch))], "snapshot bigint, last_batch_id bigint, last_epoch bigint"
+        )
         meta.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.snapshot_root(kind), "_meta", f"snapshot={new_id}"))
         return new_id
 
     def latest_snapshot(self, spark: SparkSession, kind: str) -> tuple[DataFrame | None, int]:
+        """The newest snapshot and the last micro-batch it covers."""
         ids = self.snapshot_ids(spark, kind)
         if not ids:
             return None, -(2**62)
         k = ids[-1]
         meta = spark.read.parquet(os.path.join(self.snapshot_root(kind), "_meta", f"snapshot={k}")).first()
-        return spark.read.parquet(os.path.join(self.snapshot_root(kind), f"snapshot={k}")), int(meta.last_batch_id)
+        return spark.read.parquet(os.path.join(self.snapshot_root(kind), f"snapshot={k}")), int(meta.last_epoch)
 
-    def committed_parts(self, spark: SparkSession, kind: str, ledger: DataFrame, after_batch: int) -> DataFrame | None:
+    def committed_parts(self, spark: SparkSession, kind: str, ledger: DataFrame, after_epoch: int) -> DataFrame | None:
         path = self.part_path(kind)
         if not self.exists(spark, path):
             return None
         parts = spark.read.parquet(path)
-        committed = ledger.select("batch_id").where(F.col("batch_id") > F.lit(after_batch)).distinct()
-        return parts.join(committed, "batch_id", "left_semi").drop("batch_id")
+        committed = ledger.select("batch_id", "epoch").where(F.col("epoch") > F.lit(after_epoch)).distinct()
+        return parts.join(committed, ["batch_id", "epoch"], "left_semi").drop("batch_id", "epoch")
 
     def read_state(self, spark: SparkSession, kind: str, ledger: DataFrame | None = None) -> DataFrame:
         """The current state: newest snapshot merged with committed partials of later batches."""
@@ -158,16 +164,14 @@ def process_feed_batch(batch: DataFrame, epoch_id: int, store: StateStore, ancho
         return
     staged = stage_trades(fresh.select("batch_id", *TRADE_NAMES), anchors, keep=("batch_id",)).persist()
     for kind in kinds:
-        partial = BUILD[kind](staged, ("batch_id",))
+        partial = BUILD[kind](staged, ("batch_id",)).withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
         (
             partial.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("batch_id", "epoch")
             .parquet(store.part_path(kind))
         )
-    deliveries.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")).write.mode("overwrite").parquet(
-        os.path.join(store.ledger_path, f"epoch={int(epoch_id)}")
-    )
+    deliveries.write.mode("overwrite").parquet(os.path.join(store.ledger_path, f"epoch={int(epoch_id)}"))
     staged.unpersist()
     deliveries.unpersist()
     fresh.unpersist()
@@ -197,15 +201,17 @@ def backfill(spark: SparkSession, store: StateStore, trades: DataFrame, anchors:
     """Start states from existing history: written as snapshots covering no feed batch yet."""
     staged = stage_trades(trades, anchors)
     for kind in kinds:
-        store.write_snapshot(spark, kind, BUILD[kind](staged, ()), last_batch_id=-1)
+        store.write_snapshot(spark, kind, BUILD[kind](staged, ()), last_batch_id=-1, last_epoch=-1)
 
 
 def rollup(spark: SparkSession, store: StateStore, kind: str) -> tuple[DataFrame, int]:
     """Compact the newest snapshot and later committed partials into a new snapshot; returns it and its id."""
-    ledger = store.ledger(spark)
+    ledger = store.ledger(spark).persist()
     state = store.read_state(spark, kind, ledger)
-    last = ledger.agg(F.max("batch_id").alias("m")).first().m
-    if last is None:
-        _, last = store.latest_snapshot(spark, kind)
-    new_id = store.write_snapshot(spark, kind, state, int(last))
+    top = ledger.agg(F.max("batch_id").alias("b"), F.max("epoch").alias("e")).first()
+    _, covered = store.latest_snapshot(spark, kind)
+    last_batch = -1 if top.b is None else int(top.b)
+    last_epoch = covered if top.e is None else max(int(top.e), covered)
+    new_id = store.write_snapshot(spark, kind, state, last_batch, last_epoch)
+    ledger.unpersist()
     return spark.read.parquet(os.path.join(store.snapshot_root(kind), f"snapshot={new_id}")), new_id
