@@ -349,3 +349,62 @@ SELECT batch_id, count(*) AS deliveries, min(arrived_at) AS first_arrival, arg_m
   sum(n) AS rows_total
 FROM d GROUP BY batch_id
 """
+
+
+def inverted_quote_markets(market_prices: DataFrame, oriented: DataFrame) -> DataFrame:
+    """Per market: published (direction-based) SOL price against the pool-side oriented one.
+
+    ratio = published / oriented; a market is flagged inverted when the two
+    differ by more than a factor of ten either way.  Both inputs are one row
+    per market and already partitioned by market, so the join adds no shuffle.
+    """
+    pub = market_prices.select("market", F.col("price_sol").alias("published_price_sol"))
+    ori = oriented.select("market", "token_mint", F.col("price_sol").alias("oriented_price_sol"))
+    joined = pub.join(ori, "market")
+    ratio = F.when(
+        F.col("oriented_price_sol") != 0, F.col("published_price_sol").cast("double") / F.col("oriented_price_sol").cast("double")
+    )
+    out = joined.select("market", "token_mint", "published_price_sol", "oriented_price_sol", ratio.alias("ratio"))
+    inverted = F.coalesce((F.col("ratio") > 10) | (F.col("ratio") < 0.1), F.lit(False))
+    return out.withColumn("inverted", inverted)
+
+
+def feed_arrival_lag(feed_first: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per feed batch (its counted delivery): rows, newest and oldest block time, arrival lag, late rows.
+
+    A row is late when its block time is more than `late_after_seconds`
+    before the newest block time of its batch.
+    """
+    from dexlens.functions.ordering import parse_block_time
+
+    rows = feed_first.select("batch_id", "arrived_at", parse_block_time(F.col("block_timestamp")).alias("t"))
+    per = rows.groupBy("batch_id", "arrived_at").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("t").alias("newest_block_time"), F.min("t").alias("oldest_block_time")
+    )
+    late = rows.join(per.select("batch_id", "newest_block_time"), "batch_id").where(
+        F.unix_seconds("t") < F.unix_seconds("newest_block_time") - F.lit(late_after_seconds)
+    ).groupBy("batch_id").agg(F.count(F.lit(1)).alias("late_rows"))
+    return per.join(late, "batch_id", "left").select(
+        "batch_id", "arrived_at", "rows", "newest_block_time", "oldest_block_time",
+        (F.unix_seconds("arrived_at") - F.unix_seconds("newest_block_time")).cast("bigint").alias("lag_seconds"),
+        F.coalesce(F.col("late_rows"), F.lit(0)).cast("bigint").alias("late_rows"),
+    )
+
+
+INVERTED_QUOTE_MARKETS_SQL = """
+SELECT p.market, o.token_mint, p.price_sol AS published_price_sol, o.price_sol AS oriented_price_sol,
+  CASE WHEN o.price_sol <> 0 THEN CAST(p.price_sol AS DOUBLE) / CAST(o.price_sol AS DOUBLE) END AS ratio,
+  coalesce(CASE WHEN o.price_sol <> 0 THEN CAST(p.price_sol AS DOUBLE) / CAST(o.price_sol AS DOUBLE) END > 10
+        OR CASE WHEN o.price_sol <> 0 THEN CAST(p.price_sol AS DOUBLE) / CAST(o.price_sol AS DOUBLE) END < 0.1, false) AS inverted
+FROM market_prices p JOIN oriented o ON p.market = o.market
+"""
+
+FEED_ARRIVAL_LAG_SQL = """
+WITH r AS (SELECT batch_id, arrived_at, TRY_CAST(substr(block_timestamp, 1, 19) AS TIMESTAMP) AS t FROM feed_rows_first),
+p AS (SELECT batch_id, arrived_at, count(*) AS rows, max(t) AS newest_block_time, min(t) AS oldest_block_time
+      FROM r GROUP BY batch_id, arrived_at)
+SELECT p.batch_id, p.arrived_at, p.rows, p.newest_block_time, p.oldest_block_time,
+  CAST(epoch(p.arrived_at) - epoch(p.newest_block_time) AS BIGINT) AS lag_seconds,
+  (SELECT count(*) FROM r WHERE r.batch_id = p.batch_id AND epoch(r.t) < epoch(p.newest_block_time) - 3600) AS late_rows
+FROM p
+"""

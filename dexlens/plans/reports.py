@@ -309,3 +309,25 @@ def multi_hop_token_prices(spark: SparkSession, folder: str) -> DataFrame:
     from dexlens.operators.multihop import multi_hop_token_prices as walk
 
     return walk(read_trades(spark, folder), read_anchors(spark, folder))
+
+
+def inverted_quote_markets(spark: SparkSession, folder: str) -> DataFrame:
+    """Markets whose published SOL price is inverted against the pool-side oriented price."""
+    return A.inverted_quote_markets(J.lazy_market_prices(spark, folder), C.oriented_market_prices(_normalized(spark, folder)))
+
+
+def feed_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per counted feed delivery: arrival lag behind its newest block time and late-row count."""
+    from dexlens.streaming.feed import first_deliveries
+
+    return A.feed_arrival_lag(first_deliveries(read_feed(spark, folder)))
+
+
+INVERTED_QUOTE_MARKETS_ORACLE = with_ctes(
+    f"{J.MARKET_PRICES_CTE}, normalized AS ({C.NORMALIZED_SQL}), oriented AS ({C.ORIENTED_MARKET_PRICES_SQL})",
+    A.INVERTED_QUOTE_MARKETS_SQL,
+)
+FEED_ARRIVAL_LAG_ORACLE = with_ctes(
+    "feed_rows_first AS (SELECT * FROM trade_feed f WHERE arrived_at = (SELECT min(arrived_at) FROM trade_feed g WHERE g.batch_id = f.batch_id))",
+    A.FEED_ARRIVAL_LAG_SQL,
+)

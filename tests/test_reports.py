@@ -32,6 +32,8 @@ CASES = [
     ("current_token_prices", R.CURRENT_TOKEN_PRICES_ORACLE),
     ("cost_basis_pnl", R.COST_BASIS_PNL_ORACLE),
     ("load_trades_csv", LOAD_TRADES_CSV_SQL),
+    ("inverted_quote_markets", R.INVERTED_QUOTE_MARKETS_ORACLE),
+    ("feed_arrival_lag", R.FEED_ARRIVAL_LAG_ORACLE),
 ]
 
 
