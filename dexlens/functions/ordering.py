@@ -35,6 +35,11 @@ def key_fields() -> list[Column]:
     return [F.col(k) for k in KEY_FIELDS]
 
 
+def utc_time(text: str) -> Column:
+    """A caller's 'YYYY-MM-DD HH:MM:SS' time (UTC) as a timestamp literal, independent of the session zone."""
+    return parse_block_time(F.lit(text))
+
+
 def parse_block_time(col: Column) -> Column:
     """Block time text to a UTC timestamp in whole seconds; NULL when unparsable.
 

@@ -1,4 +1,4 @@
-"""SQL text helpers for the DuckDB reference queries that tests compare against.
+"""SQL text helpers for the DuckDB check queries that tests compare against.
 
 DuckDB divides decimals into doubles, so truncating division is written with
 128-bit integers on the unscaled values.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dexlens.functions.decimals import dec, mul_exact
-from dexlens.functions.ordering import CHAIN_ORDER
+from dexlens.functions.ordering import CHAIN_ORDER, utc_time
 from dexlens.functions.timeparts import utc_day, utc_hour
 from dexlens.operators.staging import clean_dex
 from dexlens.schema import TRADE_NAMES
@@ -175,7 +175,7 @@ def approx_trade_size_quantiles(staged: DataFrame, accuracy: int = 10000) -> Dat
 
 def market_state_as_of(staged: DataFrame, as_of) -> DataFrame:
     """Staged rows with a block time at or before `as_of`, for rebuilding past state."""
-    return staged.where(F.col("block_timestamp") <= F.lit(as_of).cast("timestamp"))
+    return staged.where(F.col("block_timestamp") <= utc_time(as_of))
 
 
 def mint_directory(trades: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -240,7 +240,7 @@ def feed_replay_check(feed: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference SQL; relation names as in the function arguments above.
+# DuckDB check SQL; relation names as in the function arguments above.
 TOKEN_FIRST_SEEN_SQL = """
 SELECT other_mint AS token_mint, min(k).block_timestamp AS first_seen, min(k).market AS market,
   min(k).trader AS trader, min(k).signature AS signature, count(*) AS swaps

@@ -116,7 +116,7 @@ def cost_basis_pnl(normalized: DataFrame, current: DataFrame) -> DataFrame:
     return step.select("trader", "token_mint", "avg_cost", "avg_proceeds", realized.alias("realized_sol"), unrealized.alias("unrealized_sol"))
 
 
-# DuckDB reference SQL; NORMALIZED_SQL expects `staged`, the others the relations named in them.
+# DuckDB check SQL; NORMALIZED_SQL expects `staged`, the others the relations named in them.
 NORMALIZED_SQL = """
 SELECT s.*, a.symbol AS anchor_symbol,
   CAST(CASE WHEN a.kind = 'sol' THEN price_in_anchor

@@ -113,7 +113,7 @@ def trader_pnl(trader_state: DataFrame, token_state: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference SQL.  MARKET_PRICES_SQL expects `market_state`, TOKEN_PRICES_SQL `token_state`,
+# DuckDB check SQL.  MARKET_PRICES_SQL expects `market_state`, TOKEN_PRICES_SQL `token_state`,
 # TRADER_PNL_SQL `trader_state` and `token_state`.
 MARKET_PRICES_SQL = f"""
 WITH s AS (

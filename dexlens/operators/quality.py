@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dexlens.functions.ordering import parse_block_time
+from dexlens.functions.ordering import parse_block_time, utc_time
 
 NOT_NULL = {
     "staged_trades": ["signature", "trader", "market", "anchor_mint", "other_mint", "volume_usd", "block_timestamp"],
@@ -91,7 +91,7 @@ def pnl_reconciliation(staged: DataFrame, trader_pnl: DataFrame) -> DataFrame:
 
 def freshness(tables: dict[str, DataFrame], as_of: str, max_age_seconds: int) -> DataFrame:
     """Per table: newest block time, its age at `as_of` in whole seconds, and whether it is fresh."""
-    as_of_ts = F.lit(as_of).cast("timestamp")
+    as_of_ts = utc_time(as_of)
     parts = []
     for name, df in tables.items():
         newest = df.agg(F.max(parse_block_time(F.col("block_timestamp"))).alias("newest"))

@@ -93,7 +93,7 @@ def rejected_trades(trades: DataFrame, anchors: DataFrame) -> DataFrame:
 
 
 def staged_sql(source: str = "trades") -> str:
-    """DuckDB reference SQL of staging over a table named `source`."""
+    """DuckDB check SQL of staging over a table named `source`."""
     buy = "(sa.mint IS NOT NULL AND da.mint IS NULL)"
     sell = "(da.mint IS NOT NULL AND sa.mint IS NULL)"
     return f"""

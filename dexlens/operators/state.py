@@ -203,7 +203,7 @@ def write_state(state: DataFrame, path: str, keys: list[str]) -> None:
     )
 
 
-# DuckDB reference SQL; each expects a relation named `staged`.
+# DuckDB check SQL; each expects a relation named `staged`.
 MARKET_STATE_SQL = """
 SELECT market, arg_max(source_mint, k) AS source_mint, arg_max(destination_mint, k) AS destination_mint,
   arg_max(spot_price_a_in_b, k) AS price_a_in_b, arg_max(spot_price_b_in_a, k) AS price_b_in_a,

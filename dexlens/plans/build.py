@@ -90,7 +90,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _layers_sql(trades_cte: str = "") -> str:
-    """Reference SQL CTEs for every layer, over `trades` or over a CTE replacing it."""
+    """Check SQL CTEs for every layer, over `trades` or over a CTE replacing it."""
     from dexlens.operators.staging import staged_sql
 
     source = "seed_trades" if trades_cte else "trades"

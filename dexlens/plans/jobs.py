@@ -134,7 +134,7 @@ def pair_price_lookup(spark: SparkSession, folder: str, mint_a: str, mint_b: str
     return E.pair_price_lookup(lazy_market_prices(spark, folder), anchors, mint_a, mint_b)
 
 
-# DuckDB reference SQL over the raw tables, registered as views under their own names.
+# DuckDB check SQL over the raw tables, registered as views under their own names.
 STAGED_CTE = f"staged AS ({STAGE_TRADES_SQL})"
 MARKET_STATE_CTE = f"{STAGED_CTE}, market_state AS ({S.MARKET_STATE_SQL})"
 TOKEN_STATE_CTE = f"{STAGED_CTE}, token_state AS ({S.TOKEN_STATE_SQL})"

@@ -6,6 +6,7 @@ Each job takes ``(spark, folder)`` plus optional parameters with defaults.
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from dexlens.sources import sinks
 from dexlens.sources.csv_lines import load_trades_csv as parse_lines
 from dexlens.sources.tables import read_anchors, read_feed, read_trade_lines, read_trades
 from dexlens.functions.sqltext import with_ctes
+from dexlens.functions.timeparts import utc_day
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -219,9 +221,9 @@ def retention_purge(spark: SparkSession, folder: str, as_of: str, out: str | Non
     out = out or work_dir(spark, "retention")
     staged = J.staged(spark, folder)
     staging_path = os.path.join(out, "staged")
-    dated = staged.withColumn("block_date", F.to_date(F.col("block_timestamp")))
+    dated = staged.withColumn("block_date", utc_day(F.col("block_timestamp")))
     sinks.retained(dated, "block_timestamp", as_of, 30).write.mode("overwrite").partitionBy("block_date").parquet(staging_path)
-    cutoff_date = spark.sql(f"SELECT CAST(date(timestamp'{as_of}' - INTERVAL 7 DAYS) AS STRING) AS d").first().d
+    cutoff_date = (datetime.fromisoformat(as_of[:19]) - timedelta(days=7)).date().isoformat()
     sinks.drop_expired_partitions(spark, staging_path, "block_date", cutoff_date)
     state_input = sinks.retained(staged, "block_timestamp", as_of, 30)
     S.write_state(S.build_market_state(state_input), os.path.join(out, "market_state"), ["market"])
@@ -252,7 +254,7 @@ def cost_basis_pnl(spark: SparkSession, folder: str) -> DataFrame:
     return C.cost_basis_pnl(normalized, C.current_token_prices(C.oriented_market_prices(normalized)))
 
 
-# DuckDB reference SQL over the raw tables.
+# DuckDB check SQL over the raw tables.
 NORMALIZED_CTE = f"{J.STAGED_CTE}, normalized AS ({C.NORMALIZED_SQL})"
 ORIENTED_CTE = f"{NORMALIZED_CTE}, oriented AS ({C.ORIENTED_MARKET_PRICES_SQL})"
 CURRENT_CTE = f"{ORIENTED_CTE}, current_prices AS ({C.CURRENT_TOKEN_PRICES_SQL})"
@@ -272,7 +274,7 @@ TRADES_PER_SECOND_ORACLE = with_ctes(J.STAGED_CTE, A.TRADES_PER_SECOND_SQL)
 
 
 def market_state_as_of_sql(as_of: str) -> str:
-    """Reference SQL of market_state_as_of for one `as_of` (UTC, 'YYYY-MM-DD HH:MM:SS')."""
+    """Check SQL of market_state_as_of for one `as_of` (UTC, 'YYYY-MM-DD HH:MM:SS')."""
     return (
         f"WITH staged AS (SELECT * FROM ({J.STAGE_TRADES_SQL}) WHERE block_timestamp <= TIMESTAMP '{as_of}') "
         + S.MARKET_STATE_SQL
@@ -294,7 +296,7 @@ COST_BASIS_PNL_ORACLE = with_ctes(CURRENT_CTE, C.COST_BASIS_PNL_SQL)
 
 
 def freshness_check_sql(as_of: str, max_age_seconds: int) -> str:
-    """Reference SQL of freshness_check for one `as_of` and age limit."""
+    """Check SQL of freshness_check for one `as_of` and age limit."""
     return f"""
 SELECT table_name, newest, CAST(epoch(TIMESTAMP '{as_of}') - epoch(newest) AS BIGINT) AS age_seconds,
   epoch(TIMESTAMP '{as_of}') - epoch(newest) <= {int(max_age_seconds)} AS fresh

@@ -159,7 +159,7 @@ def merge_trader_state(spark: SparkSession, folder: str) -> DataFrame:
     return S.trader_state_view(S.merge_trader_state(parts))
 
 
-# DuckDB reference SQL: the feed counted once, alone or after the trades.
+# DuckDB check SQL: the feed counted once, alone or after the trades.
 ONCE_COUNTED_FEED_SQL = """
 SELECT * EXCLUDE (batch_id, arrived_at) FROM trade_feed f
 WHERE arrived_at = (SELECT min(arrived_at) FROM trade_feed g WHERE g.batch_id = f.batch_id)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from dexlens.functions.ordering import parse_block_time
+from dexlens.functions.ordering import parse_block_time, utc_time
 from dexlens.schema import TRADE_NAMES
 
 
@@ -97,7 +97,7 @@ def sync_stored_schema(spark: SparkSession, stored: str, columns: list[tuple[str
 
 def retained(df: DataFrame, ts_col: str, as_of: str, days: int) -> DataFrame:
     """Rows whose time is at or after `as_of` minus `days` days."""
-    cutoff = F.lit(as_of).cast("timestamp") - F.make_interval(days=F.lit(days))
+    cutoff = F.timestamp_seconds(F.unix_seconds(utc_time(as_of)) - F.lit(days * 86400))
     return df.where(F.col(ts_col) >= cutoff)
 
 

@@ -1,4 +1,4 @@
-"""Staging, state, marts and endpoints against DuckDB reference SQL, on clean and odd tables."""
+"""Staging, state, marts and endpoints against DuckDB check SQL, on clean and odd tables."""
 
 import pytest
 
@@ -25,7 +25,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_check_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same(getattr(J, name)(spark, folder), duck(folder), sql)
 

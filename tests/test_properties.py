@@ -211,3 +211,26 @@ def test_plans_push_filters_and_stay_in_the_jvm(spark, small):
 
 def test_output_types_are_pinned(spark, small):
     assert R.column_types(spark, small).count() == 27 + 12 + 10 + 16
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small):
+    def plans():
+        return [
+            R.market_state_as_of(spark, small, "2025-09-16 00:00:00"),
+            R.freshness_check(spark, small, "2025-10-03 00:00:00", 86400),
+            R.daily_token_volume(spark, small),
+            R.hourly_market_candles(spark, small),
+        ]
+
+    def rows(frames):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return [sorted(map(tuple, df.collect()), key=repr) for df in frames]
+
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    utc = rows(plans())
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        other = plans()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert rows(other) == utc

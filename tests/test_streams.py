@@ -23,6 +23,6 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_check_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same(getattr(T, name)(spark, folder), duck(folder), sql)
