@@ -50,14 +50,14 @@ def trades_per_date(table: DataFrame) -> DataFrame:
 
 
 def json_rows(df: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
-    """One JSON object per row: decimals as plain strings with every digit of their scale, counts as numbers."""
+    """One JSON object per row: decimals as plain strings with every digit of their scale, counts as numbers, NULLs kept."""
     fields = []
     for f in df.schema.fields:
         if f.name in drop:
             continue
         col = F.col(f.name)
         fields.append((col.cast("string") if isinstance(f.dataType, DecimalType) else col).alias(f.name))
-    return df.select(F.to_json(F.struct(*fields)).alias("json"))
+    return df.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
 
 
 def write_json_rows(answers: dict[str, DataFrame], folder: str, drop: tuple[str, ...] = ()) -> DataFrame:

@@ -234,3 +234,30 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert rows(other) == utc
+
+
+def test_approximate_distinct_traders_are_close(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    staged = J.staged(spark, folder).where(F.col("other_mint").isNotNull() & (F.col("other_mint") != ""))
+    exact = {r[0]: r[1] for r in staged.groupBy("other_mint").agg(F.count_distinct("trader")).collect()}
+    approx = {r.token_mint: r.traders for r in R.approx_traders_per_token(spark, folder).collect()}
+    assert set(approx) == set(exact)
+    errors = sorted(abs(approx[k] - exact[k]) / exact[k] for k in exact)
+    assert errors[-1] <= 0.10
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_approximate_quantiles_have_close_ranks(spark, small):
+    import math
+
+    values = {}
+    for r in J.staged(spark, small).select("market", F.col("volume_usd").cast("double").alias("v")).collect():
+        values.setdefault(r.market, []).append(r.v)
+    for r in R.approx_trade_size_quantiles(spark, small).collect():
+        vs = sorted(values[r.market])
+        n = len(vs)
+        assert r.rows == n
+        for q, got in [(0.5, r.p50), (0.9, r.p90), (0.99, r.p99)]:
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vs) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
