@@ -222,7 +222,8 @@ def retention_purge(spark: SparkSession, folder: str, as_of: str, out: str | Non
     staged = J.staged(spark, folder)
     staging_path = os.path.join(out, "staged")
     dated = staged.withColumn("block_date", utc_day(F.col("block_timestamp")))
-    sinks.retained(dated, "block_timestamp", as_of, 30).write.mode("overwrite").partitionBy("block_date").parquet(staging_path)
+    order = ["market", "block_timestamp", "slot", "transaction_index", "instruction_index", "signature"]
+    sinks.write_by_date(sinks.retained(dated, "block_timestamp", as_of, 30), staging_path, "block_date", order)
     cutoff_date = (datetime.fromisoformat(as_of[:19]) - timedelta(days=7)).date().isoformat()
     sinks.drop_expired_partitions(spark, staging_path, "block_date", cutoff_date)
     state_input = sinks.retained(staged, "block_timestamp", as_of, 30)

@@ -49,7 +49,7 @@ class FeedRun:
 
     def record_last_batch(self) -> None:
         last = self.store.last_committed_batch(self.spark)
-        self.spark.createDataFrame([(last,)], "last_batch_id bigint").coalesce(1).write.mode("overwrite").parquet(
+        self.spark.range(1).select(F.lit(last).cast("bigint").alias("last_batch_id")).write.mode("overwrite").parquet(
             os.path.join(self.store.root, "last_batch")
         )
 

@@ -39,6 +39,12 @@ def write_trades(trades: DataFrame, path: str, mode: str = "append") -> None:
     )
 
 
+def write_by_date(df: DataFrame, path: str, date_col: str, order: list[str], mode: str = "overwrite") -> None:
+    """Write partitioned by a date column, range-partitioned first so each task writes few, sorted files."""
+    keys = [date_col, *order]
+    df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode(mode).partitionBy(date_col).parquet(path)
+
+
 def trades_per_date(table: DataFrame) -> DataFrame:
     """Per stored block_date: rows, distinct markets, least and greatest block time text."""
     return table.groupBy("block_date").agg(

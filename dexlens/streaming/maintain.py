@@ -95,7 +95,11 @@ class StateStore:
 
     def ledger(self, spark: SparkSession) -> DataFrame:
         if not self.exists(spark, self.ledger_path):
-            return spark.createDataFrame([], "batch_id bigint, arrived_at timestamp, epoch bigint")
+            return spark.range(0).select(
+                F.lit(None).cast("bigint").alias("batch_id"),
+                F.lit(None).cast("timestamp").alias("arrived_at"),
+                F.lit(None).cast("bigint").alias("epoch"),
+            )
         ledger = spark.read.parquet(self.ledger_path)
         return ledger.select("batch_id", "arrived_at", F.col("epoch").cast("bigint").alias("epoch"))
 
@@ -111,8 +115,10 @@ class StateStore:
         ids = self.snapshot_ids(spark, kind)
         new_id = (ids[-1] + 1) if ids else 0
         S.write_state(state, os.path.join(self.snapshot_root(kind), f"snapshot={new_id}"), KEYS[kind])
-        meta = spark.createDataFrame(
-            [(new_id, int(last_batch_id), int(last_epoch))], "snapshot bigint, last_batch_id bigint, last_epoch bigint"
+        meta = spark.range(1).select(
+            F.lit(new_id).cast("bigint").alias("snapshot"),
+            F.lit(int(last_batch_id)).cast("bigint").alias("last_batch_id"),
+            F.lit(int(last_epoch)).cast("bigint").alias("last_epoch"),
         )
         meta.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.snapshot_root(kind), "_meta", f"snapshot={new_id}"))
         return new_id
