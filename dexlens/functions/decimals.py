@@ -99,7 +99,18 @@ def mul9(x: Column | str, y: Column | str) -> Column:
 
 
 def mul_exact(x: Column | str, y: Column | str) -> Column:
-    """Exact product of two scale-9 values, as decimal(38,18)."""
+    """Exact product of two scale-9 values, as decimal(38,18).
+
+    When |x| < 1e11 and |y| < 1e8 (an amount times a SOL rate) one multiply of
+    decimal(20,9) by decimal(17,9) is already exact; otherwise x is split into
+    whole and fractional parts.
+    """
+    fast = (as_col(x).cast(dec(20, 9)) * as_col(y).cast(dec(17, 9))).cast(dec(38, 18))
+    small = (F.abs(as_col(x)) < F.lit(Decimal("100000000000"))) & (F.abs(as_col(y)) < F.lit(Decimal("100000000")))
+    return F.when(small, fast).otherwise(_mul_exact_split(x, y))
+
+
+def _mul_exact_split(x: Column | str, y: Column | str) -> Column:
     x = as_col(x).cast(dec(26, 9))
     y = as_col(y).cast(dec(20, 9))
     frac = x % ONE()

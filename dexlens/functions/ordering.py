@@ -44,7 +44,8 @@ def parse_block_time(col: Column) -> Column:
     """Block time text to a UTC timestamp in whole seconds; NULL when unparsable.
 
     Only the first 19 characters count, so fractions of a second are dropped.
-    The offset is written explicitly so the session time zone plays no part.
+    A 'Z' zone suffix is written explicitly so the session time zone plays no
+    part; the built-in string-to-timestamp cast parses this form without a
+    per-row formatter.
     """
-    text = F.concat(F.substring(col, 1, 19), F.lit("+00:00"))
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssXXX"))
+    return F.concat(F.substring(col, 1, 19), F.lit("Z")).try_cast("timestamp")
