@@ -261,3 +261,17 @@ def test_approximate_quantiles_have_close_ranks(spark, small):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vs) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_missing_block_time_takes_the_write_time(spark):
+    from datetime import datetime, timezone
+
+    row = list(X.EDGE_ROWS[0])
+    row[-1] = None
+    out = os.path.join(tempfile.mkdtemp(prefix="ingest-null-"), "trades")
+    sinks.write_trades(X.edge_trades(spark, [tuple(row), X.EDGE_ROWS[1]]), out)
+    back = {r.signature: r for r in spark.read.parquet(out).collect()}
+    today = datetime.now(timezone.utc).date()
+    assert back["sig1"].block_timestamp.startswith(today.isoformat())
+    assert back["sig1"].block_date == today
+    assert back["sig2"].block_timestamp == X.EDGE_ROWS[1][-1]

@@ -26,3 +26,8 @@ CASES = [
 def test_matches_check_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same(getattr(T, name)(spark, folder), duck(folder), sql)
+
+
+def test_backfill_without_history_counts_the_feed_only(spark, sf):
+    got = T.backfill_state(spark, sf, include_history=False)
+    assert_same(got, duck(sf), T.STREAM_TRADER_STATE_ORACLE)
