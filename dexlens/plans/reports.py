@@ -211,21 +211,33 @@ def load_trades_csv(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.parquet(os.path.join(out, "trades"))
 
 
-def retention_purge(spark: SparkSession, folder: str, as_of: str, out: str | None = None) -> DataFrame:
+def _expire_own_partitions(spark: SparkSession, table_path: str, keep_from: str) -> None:
+    """Delete block_date partitions before `keep_from` of a staging table this job has just written."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(table_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("block_date=") and name.split("=", 1)[1] < keep_from:
+            fs.delete(status.getPath(), True)
+
+
+def retention_purge(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
     """Opt-in retention: 7 days of staging (expired date partitions dropped), 30 days of state input.
 
-    Staging is written partitioned by date, the partitions before the 7-day
-    cutoff date are deleted, and the rest is read back with the exact cutoff
-    applied.  The states are rebuilt from the 30-day window.
+    Staging is written partitioned by date into a fresh folder of this run,
+    the partitions before the 7-day cutoff date are deleted from it, and the
+    rest is read back with the exact cutoff applied.  The market state is
+    rebuilt from the 30-day window.
     """
-    out = out or work_dir(spark, "retention")
+    out = work_dir(spark, "retention")
     staged = J.staged(spark, folder)
     staging_path = os.path.join(out, "staged")
     dated = staged.withColumn("block_date", utc_day(F.col("block_timestamp")))
     order = ["market", "block_timestamp", "slot", "transaction_index", "instruction_index", "signature"]
     sinks.write_by_date(sinks.retained(dated, "block_timestamp", as_of, 30), staging_path, "block_date", order)
     cutoff_date = (datetime.fromisoformat(as_of[:19]) - timedelta(days=7)).date().isoformat()
-    sinks.drop_expired_partitions(spark, staging_path, "block_date", cutoff_date)
+    _expire_own_partitions(spark, staging_path, cutoff_date)
     state_input = sinks.retained(staged, "block_timestamp", as_of, 30)
     S.write_state(S.build_market_state(state_input), os.path.join(out, "market_state"), ["market"])
     kept = sinks.retained(spark.read.parquet(staging_path), "block_timestamp", as_of, 7)

@@ -107,22 +107,6 @@ def retained(df: DataFrame, ts_col: str, as_of: str, days: int) -> DataFrame:
     return df.where(F.col(ts_col) >= cutoff)
 
 
-def drop_expired_partitions(spark: SparkSession, table_path: str, column: str, keep_from: str) -> list[str]:
-    """Delete date partitions of a table this run wrote that lie before `keep_from` (YYYY-MM-DD)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(conf)
-    dropped = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(f"{column}="):
-            if name.split("=", 1)[1] < keep_from:
-                fs.delete(status.getPath(), True)
-                dropped.append(name)
-    return dropped
-
-
 def block_time(col: str = "block_timestamp"):
     return parse_block_time(F.col(col))
 

@@ -275,3 +275,12 @@ def test_missing_block_time_takes_the_write_time(spark):
     assert back["sig1"].block_timestamp.startswith(today.isoformat())
     assert back["sig1"].block_date == today
     assert back["sig2"].block_timestamp == X.EDGE_ROWS[1][-1]
+
+
+@pytest.mark.parametrize("n", [1, 5, 10000])
+def test_mart_preview_rows_come_from_the_mart(spark, small, n):
+    mart = {tuple(r) for r in J.lazy_market_prices(spark, small).collect()}
+    rows = [tuple(r) for r in J.mart_preview(spark, small, n).collect()]
+    assert len(rows) == min(n, len(mart))
+    assert len({r[0] for r in rows}) == len(rows)
+    assert set(rows) <= mart
