@@ -77,17 +77,31 @@ def _read_inline(anchors: DataFrame) -> AnchorSet | None:
     return AnchorSet(tuple(sorted((r.mint, r.symbol, r.kind) for r in rows)))
 
 
-def with_anchor_sides(trades: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Add src_kind, dst_kind, src_symbol, dst_symbol (NULL when the side is not an anchor)."""
-    inline = inline_anchors(anchors)
-    if inline is not None:
-        return trades.select(
-            "*",
+_SIDE_COLUMNS: dict[tuple, list[Column]] = {}
+
+
+def _side_columns(inline: AnchorSet) -> list[Column]:
+    """Kind and symbol expressions of both sides, built once per Spark context and anchor set."""
+    from pyspark import SparkContext
+
+    key = (id(SparkContext._active_spark_context), inline)
+    if key not in _SIDE_COLUMNS:
+        if len(_SIDE_COLUMNS) > 64:
+            _SIDE_COLUMNS.clear()
+        _SIDE_COLUMNS[key] = [
             inline.kind(F.col("source_mint")).alias("src_kind"),
             inline.kind(F.col("destination_mint")).alias("dst_kind"),
             inline.symbol(F.col("source_mint")).alias("src_symbol"),
             inline.symbol(F.col("destination_mint")).alias("dst_symbol"),
-        )
+        ]
+    return _SIDE_COLUMNS[key]
+
+
+def with_anchor_sides(trades: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Add src_kind, dst_kind, src_symbol, dst_symbol (NULL when the side is not an anchor)."""
+    inline = inline_anchors(anchors)
+    if inline is not None:
+        return trades.select("*", *_side_columns(inline))
     table = anchors.select("mint", "symbol", "kind").where(F.col("mint").isNotNull()).dropDuplicates(["mint"])
     src = table.select(F.col("mint").alias("_src_mint"), F.col("kind").alias("src_kind"), F.col("symbol").alias("src_symbol"))
     dst = table.select(F.col("mint").alias("_dst_mint"), F.col("kind").alias("dst_kind"), F.col("symbol").alias("dst_symbol"))

@@ -34,18 +34,20 @@ def clean_dex(col):
     return F.translate(col, '"', "")
 
 
-def stage_trades(trades: DataFrame, anchors: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Valid anchored swaps with direction, anchor and token amounts, price, USD volume and liquidity.
+_STAGED_COLUMNS: dict[int, list] = {}
 
-    Columns named in `keep` (such as a feed's batch_id) are carried through in front.
+
+def _staged_columns() -> list:
+    """The staged projection over a frame carrying src_kind and dst_kind.
+
+    The expressions depend on column names only, so they are built once per
+    Spark context and reused by every staging plan.
     """
-    pushed = anchored_filter(anchors)
-    valid = trades.where((F.col("amount_in") > 0) & (F.col("amount_out") > 0))
-    if pushed is not None:
-        valid = valid.where(pushed)
-    sides = with_anchor_sides(valid, anchors).where(
-        F.col("src_kind").isNotNull() | F.col("dst_kind").isNotNull()
-    )
+    from pyspark import SparkContext
+
+    key = id(SparkContext._active_spark_context)
+    if key in _STAGED_COLUMNS:
+        return _STAGED_COLUMNS[key]
     src_anchor = F.col("src_kind").isNotNull()
     dst_anchor = F.col("dst_kind").isNotNull()
     direction = F.when(src_anchor & ~dst_anchor, F.lit("buy")).when(dst_anchor & ~src_anchor, F.lit("sell"))
@@ -63,11 +65,10 @@ def stage_trades(trades: DataFrame, anchors: DataFrame, keep: tuple[str, ...] =
         .when(anchor_kind == USD_KIND, anchor_amount.cast(dec(38, 18)))
         .otherwise(F.lit(Decimal("0")).cast(dec(38, 18)))
     )
-    return sides.select(
-        *keep,
-        *PASSTHROUGH,
+    cols = [
+        *[F.col(c) for c in PASSTHROUGH],
         clean_dex(F.col("dex")).alias("dex"),
-        *AFTER_DEX,
+        *[F.col(c) for c in AFTER_DEX],
         parse_block_time(F.col("block_timestamp")).alias("block_timestamp"),
         F.when(src_anchor, F.col("source_mint")).otherwise(F.col("destination_mint")).alias("anchor_mint"),
         F.when(src_anchor, F.col("destination_mint")).otherwise(F.col("source_mint")).alias("other_mint"),
@@ -77,7 +78,25 @@ def stage_trades(trades: DataFrame, anchors: DataFrame, keep: tuple[str, ...] =
         price.cast(dec(38, 9)).alias("price_in_anchor"),
         volume.cast(dec(38, 18)).alias("volume_usd"),
         (F.col("total_liquidity_a") + F.col("total_liquidity_b")).cast(dec(38, 9)).alias("total_liquidity"),
+    ]
+    _STAGED_COLUMNS.clear()
+    _STAGED_COLUMNS[key] = cols
+    return cols
+
+
+def stage_trades(trades: DataFrame, anchors: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Valid anchored swaps with direction, anchor and token amounts, price, USD volume and liquidity.
+
+    Columns named in `keep` (such as a feed's batch_id) are carried through in front.
+    """
+    pushed = anchored_filter(anchors)
+    valid = trades.where((F.col("amount_in") > 0) & (F.col("amount_out") > 0))
+    if pushed is not None:
+        valid = valid.where(pushed)
+    sides = with_anchor_sides(valid, anchors).where(
+        F.col("src_kind").isNotNull() | F.col("dst_kind").isNotNull()
     )
+    return sides.select(*[F.col(c) for c in keep], *_staged_columns())
 
 
 def rejected_trades(trades: DataFrame, anchors: DataFrame) -> DataFrame:
