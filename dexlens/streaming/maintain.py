@@ -155,20 +155,20 @@ class StateStore:
 
 
 def process_feed_batch(batch: DataFrame, epoch_id: int, store: StateStore, anchors: DataFrame, kinds: tuple[str, ...]) -> None:
-    """Fold one micro-batch of feed rows into per-batch partial states, then commit it in the ledger."""
+    """Fold one micro-batch of feed rows into per-batch partial states, then commit it in the ledger.
+
+    Only the staged rows are persisted; every partial and the ledger entry
+    are computed from them.  A delivery whose rows all fail staging leaves no
+    ledger entry, which is harmless: a redelivery of it stages to nothing too.
+    """
     spark = batch.sparkSession
     firsts = first_deliveries(batch)
     seen = store.ledger(spark).select("batch_id", F.col("arrived_at").alias("_seen_at"))
     fresh = firsts.join(seen, "batch_id", "left").where(
         F.col("_seen_at").isNull() | (F.col("_seen_at") == F.col("arrived_at"))
-    ).drop("_seen_at")
-    fresh = fresh.persist()
-    deliveries = fresh.select("batch_id", "arrived_at").distinct().persist()
-    if deliveries.limit(1).count() == 0:
-        fresh.unpersist()
-        deliveries.unpersist()
-        return
-    staged = stage_trades(fresh.select("batch_id", *TRADE_NAMES), anchors, keep=("batch_id",)).persist()
+    )
+    staged = stage_trades(fresh.select("batch_id", "arrived_at", *TRADE_NAMES), anchors, keep=("batch_id", "arrived_at"))
+    staged = staged.persist()
     for kind in kinds:
         partial = BUILD[kind](staged, ("batch_id",)).withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
         (
@@ -177,10 +177,9 @@ def process_feed_batch(batch: DataFrame, epoch_id: int, store: StateStore, ancho
             .partitionBy("batch_id", "epoch")
             .parquet(store.part_path(kind))
         )
+    deliveries = staged.select("batch_id", "arrived_at").distinct()
     deliveries.write.mode("overwrite").parquet(os.path.join(store.ledger_path, f"epoch={int(epoch_id)}"))
     staged.unpersist()
-    deliveries.unpersist()
-    fresh.unpersist()
 
 
 def run_feed(
