@@ -26,6 +26,7 @@ LAYERS = ["staged_trades", "market_state", "token_state", "trader_state", "marke
 
 
 def anchor_mint_list(anchors: DataFrame) -> list[str]:
+    """The anchor mints as a list, for accepted-value tests."""
     inline = inline_anchors(anchors)
     if inline is None:
         raise ValueError("anchor table too large to test accepted values against")
@@ -61,6 +62,7 @@ def refresh(spark: SparkSession, trades: DataFrame, anchors: DataFrame, out: str
 
 
 def layer_rows(relations: dict[str, DataFrame]) -> DataFrame:
+    """One row per build layer with its row count."""
     return Q.layer_counts({name: relations[name] for name in LAYERS}).withColumnRenamed("relation", "layer")
 
 

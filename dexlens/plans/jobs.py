@@ -38,11 +38,13 @@ def market_state_table(spark: SparkSession, folder: str, out: str | None = None)
 
 
 def token_state_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build and store the token state (with merge keys); returns the stored table."""
     out = out or os.path.join(work_dir(spark, "token_state"), "token_state")
     return _stored(spark, S.build_token_state(staged(spark, folder)), out, ["token_mint"])
 
 
 def trader_state_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build and store the trader state (with price sums for exact means); returns the stored table."""
     out = out or os.path.join(work_dir(spark, "trader_state"), "trader_state")
     return _stored(spark, S.build_trader_state(staged(spark, folder)), out, ["trader", "token_mint"])
 
@@ -96,10 +98,12 @@ def lazy_market_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lazy_token_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Token price mart straight from staged rows, without storing state."""
     return M.token_prices(S.build_token_state(staged(spark, folder)))
 
 
 def lazy_trader_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Trader P&L mart straight from staged rows; both states come from the same staged scan plan."""
     st = staged(spark, folder)
     return M.trader_pnl(S.build_trader_state(st), S.build_token_state(st))
 
@@ -110,26 +114,32 @@ def market_price_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_price_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every token's API quote from its best market."""
     return E.token_price_quotes(lazy_token_prices(spark, folder))
 
 
 def pair_price_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per unordered anchored mint pair, the quote of its deepest market by latest liquidity."""
     return E.pair_price_quotes(lazy_market_prices(spark, folder), read_anchors(spark, folder))
 
 
 def trader_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trader: buys, sells, anchor volume and USD volume over all staged swaps."""
     return E.trader_summary(staged(spark, folder))
 
 
 def position_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Every position's realized profit in SOL and USD, as the API returns it."""
     return E.position_pnl(lazy_trader_pnl(spark, folder))
 
 
 def mart_preview(spark: SparkSession, folder: str, n: int = 1) -> DataFrame:
+    """A few rows (n, default 1) of the market price mart for a quick look."""
     return E.mart_preview(lazy_market_prices(spark, folder), n)
 
 
 def pair_price_lookup(spark: SparkSession, folder: str, mint_a: str, mint_b: str) -> DataFrame:
+    """The quote for one pair of mints, in either order, from its deepest market; fails unless one is an anchor."""
     anchors = read_anchors(spark, folder)
     return E.pair_price_lookup(lazy_market_prices(spark, folder), anchors, mint_a, mint_b)
 

@@ -39,59 +39,73 @@ def _store(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 # ------------------------------------------------------------- reports on staging
 
 def token_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token, its first staged swap on chain: time, market, trader, signature and swap count."""
     return A.token_first_seen(J.staged(spark, folder))
 
 
 def latest_trade_per_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, the chain position of its latest staged swap."""
     return A.latest_trade_per_market(J.staged(spark, folder))
 
 
 def hourly_market_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market and UTC hour, open/high/low/close executed price, swap count and USD volume."""
     return A.hourly_market_candles(J.staged(spark, folder))
 
 
 def daily_token_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token and UTC day, swaps, buys, sells, USD volume and distinct traders."""
     return A.daily_token_volume(J.staged(spark, folder))
 
 
 def dex_volume_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exchange, staged swaps, USD volume and share of total USD volume."""
     return A.dex_volume_share(J.staged(spark, folder))
 
 
 def direction_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, buys, sells and anchor-to-anchor swaps."""
     return A.direction_mix(J.staged(spark, folder))
 
 
 def top_traders_by_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred positions with the highest realized USD profit."""
     return A.top_traders_by_pnl(J.lazy_trader_pnl(spark, folder))
 
 
 def top_tokens_by_volume(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty tokens with the largest staged USD volume."""
     return A.top_tokens_by_volume(J.staged(spark, folder))
 
 
 def positions_with_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each position with its token's current price and SOL rate from token state."""
     st = J.staged(spark, folder)
     return A.positions_with_prices(S.build_trader_state(st), S.build_token_state(st))
 
 
 def open_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions still holding a non-zero token balance, with balance, price and realized profit."""
     return A.open_positions(J.lazy_trader_pnl(spark, folder))
 
 
 def blank_token_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, staged swaps whose non-anchor mint is NULL or empty (positions skip them)."""
     return A.blank_token_rows(J.staged(spark, folder))
 
 
 def trades_per_second(spark: SparkSession, folder: str) -> DataFrame:
+    """Per block second, swaps and distinct markets and traders."""
     return A.trades_per_second(J.staged(spark, folder))
 
 
 def approx_traders_per_token(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token, an approximate distinct-trader count for cheap dashboards."""
     return A.approx_traders_per_token(J.staged(spark, folder))
 
 
 def approx_trade_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, approximate median, 90th and 99th percentile of USD volume."""
     return A.approx_trade_size_quantiles(J.staged(spark, folder))
 
 
@@ -102,16 +116,19 @@ def market_state_as_of(spark: SparkSession, folder: str, as_of: str) -> DataFram
 
 
 def position_running_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged swap, the trader's running token balance and SOL flow in that token after it."""
     return R.position_running_balance(J.staged(spark, folder))
 
 
 # ---------------------------------------------------------- reports on raw trades
 
 def mint_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Every mint seen in swaps, flagged as anchor or not, with its counts on each side."""
     return A.mint_directory(read_trades(spark, folder), read_anchors(spark, folder))
 
 
 def dex_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Exchange names with quotes stripped, with swap counts and the raw spellings behind each."""
     return A.dex_names(read_trades(spark, folder))
 
 
@@ -121,6 +138,7 @@ def deduplicate_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spot_price_sanity(spark: SparkSession, folder: str) -> DataFrame:
+    """Swaps whose two spot prices are not near reciprocals (product below 0.5 or above 2)."""
     return A.spot_price_sanity(read_trades(spark, folder))
 
 
@@ -130,10 +148,12 @@ def rejected_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_replay_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed batch, deliveries, first arrival and the rows each way of counting keeps."""
     return A.feed_replay_check(read_feed(spark, folder))
 
 
 def freshness_check(spark: SparkSession, folder: str, as_of: str, max_age_seconds: int) -> DataFrame:
+    """Newest block time of trades and of the feed, its age at `as_of`, and whether it is fresh."""
     tables = {"trades": read_trades(spark, folder), "trade_feed": read_feed(spark, folder)}
     return Q.freshness(tables, as_of, max_age_seconds)
 
@@ -141,6 +161,7 @@ def freshness_check(spark: SparkSession, folder: str, as_of: str, max_age_second
 # ----------------------------------------------------------------- checks on marts
 
 def orphan_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions whose token has no token-price row (referential integrity)."""
     st = J.staged(spark, folder)
     token_state = S.build_token_state(st)
     pnl = M.trader_pnl(S.build_trader_state(st), token_state)
@@ -148,6 +169,7 @@ def orphan_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pnl_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Realized SOL profit of each position against sell proceeds minus buy spend from staging."""
     return Q.pnl_reconciliation(J.staged(spark, folder), J.lazy_trader_pnl(spark, folder))
 
 
@@ -161,10 +183,12 @@ def _published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 
 def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of staging and the three marts."""
     return Q.layer_counts(_published(spark, folder))
 
 
 def column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared column types of staging and the marts; fails if a produced type drifts."""
     return Q.column_types(_published(spark, folder), PUBLISHED_TYPES, spark)
 
 
@@ -178,6 +202,7 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def endpoint_answers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The five API answers for every key, by endpoint name."""
     anchors = read_anchors(spark, folder)
     market = J.lazy_market_prices(spark, folder)
     return {
@@ -247,6 +272,7 @@ def retention_purge(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
 # -------------------------------------------------------------- corrected measures
 
 def normalized_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged swap, executed price and volume in true SOL and USD whatever the anchor."""
     return C.normalized_trades(J.staged(spark, folder), read_anchors(spark, folder))
 
 
@@ -255,14 +281,17 @@ def _normalized(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def oriented_market_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, latest executed token price, anchor reserve in USD and supply-based cap."""
     return C.oriented_market_prices(_normalized(spark, folder))
 
 
 def current_token_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Per token, the quote from its market with the deepest anchor reserve now."""
     return C.current_token_prices(C.oriented_market_prices(_normalized(spark, folder)))
 
 
 def cost_basis_pnl(spark: SparkSession, folder: str) -> DataFrame:
+    """Per position, realized and unrealized SOL profit on an average-cost basis."""
     normalized = _normalized(spark, folder)
     return C.cost_basis_pnl(normalized, C.current_token_prices(C.oriented_market_prices(normalized)))
 

@@ -67,10 +67,12 @@ def stream_market_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_token_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Token state kept current from the feed stream alone."""
     return S.token_state_view(_feed_only(spark, folder, "token", "stream_token_state"))
 
 
 def stream_trader_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Trader state kept current from the feed stream alone."""
     return S.trader_state_view(_feed_only(spark, folder, "trader", "stream_trader_state"))
 
 
@@ -148,12 +150,14 @@ def merge_market_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_token_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Token states built separately over trades and over the feed, merged into one."""
     history, feed = _two_inputs(spark, folder)
     parts = S.build_token_state(history).unionByName(S.build_token_state(feed))
     return S.token_state_view(S.merge_token_state(parts))
 
 
 def merge_trader_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Trader states built separately over trades and over the feed, merged into one."""
     history, feed = _two_inputs(spark, folder)
     parts = S.build_trader_state(history).unionByName(S.build_trader_state(feed))
     return S.trader_state_view(S.merge_trader_state(parts))
