@@ -375,3 +375,37 @@ FEED_ARRIVAL_LAG_ORACLE = with_ctes(
     "feed_rows_first AS (SELECT * FROM trade_feed f WHERE arrived_at = (SELECT min(arrived_at) FROM trade_feed g WHERE g.batch_id = f.batch_id))",
     A.FEED_ARRIVAL_LAG_SQL,
 )
+
+
+def _json_select(endpoint: str, columns: list[tuple[str, str]], relation: str) -> str:
+    pairs = ", ".join(
+        f"'{name}', CAST({name} AS VARCHAR)" if kind.startswith("decimal") else f"'{name}', {name}" for name, kind in columns
+    )
+    return f"SELECT '{endpoint}' AS endpoint, CAST(json_object({pairs}) AS VARCHAR) AS json FROM {relation}"
+
+
+def _endpoint_json_sql() -> str:
+    from dexlens.schema import QUOTE_TYPES, ddl
+
+    summary = ddl("trader string, buys bigint, sells bigint, volumeSol decimal(38,9), volumeUsd decimal(38,18)")
+    pnl = ddl("trader string, token_mint string, realizedPnlSol decimal(38,9), realizedPnlUsd decimal(38,18)")
+    ctes = (
+        f"{J.TRADER_PNL_CTE}, market_state AS ({S.MARKET_STATE_SQL}), market_prices AS ({M.MARKET_PRICES_SQL}), "
+        f"token_prices AS ({M.TOKEN_PRICES_SQL}), "
+        f"q_market AS ({E.MARKET_PRICE_QUOTES_SQL}), q_token AS ({E.TOKEN_PRICE_QUOTES_SQL}), "
+        f"q_pair AS ({E.PAIR_PRICE_QUOTES_SQL}), q_trader AS ({E.TRADER_SUMMARY_SQL}), q_pnl AS ({E.POSITION_PNL_SQL})"
+    )
+    parts = [
+        _json_select("market_price_quotes", QUOTE_TYPES, "q_market"),
+        _json_select("token_price_quotes", QUOTE_TYPES, "q_token"),
+        _json_select("pair_price_quotes", QUOTE_TYPES, "q_pair"),
+        _json_select("trader_summary", summary, "q_trader"),
+        _json_select("position_pnl", pnl, "q_pnl"),
+    ]
+    return f"WITH {ctes} " + " UNION ALL ".join(parts)
+
+
+ENDPOINT_JSON_ROWS_SQL = _endpoint_json_sql()
+COLUMN_TYPES_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{rel}', '{name}', '{kind}')" for rel, cols in PUBLISHED_TYPES.items() for name, kind in cols
+) + ") AS t(relation, column_name, spark_type)"

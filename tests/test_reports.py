@@ -34,6 +34,8 @@ CASES = [
     ("load_trades_csv", LOAD_TRADES_CSV_SQL),
     ("inverted_quote_markets", R.INVERTED_QUOTE_MARKETS_ORACLE),
     ("feed_arrival_lag", R.FEED_ARRIVAL_LAG_ORACLE),
+    ("endpoint_json_rows", R.ENDPOINT_JSON_ROWS_SQL),
+    ("column_types", R.COLUMN_TYPES_SQL),
 ]
 
 
