@@ -233,8 +233,10 @@ SELECT trader, other_mint AS token_mint, count(*) AS trade_count,
   CAST(coalesce(sum(CASE WHEN trade_direction = 'sell' THEN anchor_amount END), 0) AS DECIMAL(38,9)) AS anchor_received,
   count(*) FILTER (WHERE trade_direction = 'buy') AS buy_count,
   count(*) FILTER (WHERE trade_direction = 'sell') AS sell_count,
-  avg(CASE WHEN trade_direction = 'buy' THEN price_in_anchor END) AS avg_buy_price,
-  avg(CASE WHEN trade_direction = 'sell' THEN price_in_anchor END) AS avg_sell_price,
+  CAST(sum(CASE WHEN trade_direction = 'buy' THEN price_in_anchor END) AS DOUBLE)
+    / NULLIF(count(*) FILTER (WHERE trade_direction = 'buy'), 0) AS avg_buy_price,
+  CAST(sum(CASE WHEN trade_direction = 'sell' THEN price_in_anchor END) AS DOUBLE)
+    / NULLIF(count(*) FILTER (WHERE trade_direction = 'sell'), 0) AS avg_sell_price,
   min(block_timestamp) AS first_trade, max(block_timestamp) AS last_trade,
   sum(CASE WHEN trade_direction = 'buy' THEN price_in_anchor END) AS buy_price_sum
 FROM staged WHERE other_mint IS NOT NULL AND other_mint <> ''
