@@ -77,12 +77,6 @@ def mean9(total: Column | str, count: Column | str) -> Column:
     return F.when(n != 0, exact.cast(dec(38, 9)))
 
 
-def trunc9_double(x: Column | str) -> Column:
-    """A double truncated toward zero to 9 decimals, kept as decimal(38,9)."""
-    d = as_col(x).cast(dec(38, 18))
-    return (d - d % NANO()).cast(dec(38, 9))
-
-
 def mul9(x: Column | str, y: Column | str) -> Column:
     """x * y rounded half up to 9 decimals, as decimal(38,9).
 
@@ -160,6 +154,3 @@ def mul_round9(x: Column | str, y: Column | str) -> Column:
     value = (whole + (ur.cast(dec(9, 0)) * NANO())).cast(dec(38, 9))
     return F.when(sign < 0, -value).otherwise(value)
 
-
-def to_dec(c: Column | str, p: int, s: int) -> Column:
-    return as_col(c).cast(dec(p, s))

@@ -119,9 +119,6 @@ def column_types(relations: dict[str, DataFrame], declared: dict[str, list[tuple
     return spark.createDataFrame(rows, "relation string, column_name string, spark_type string")
 
 
-QUALITY_NOT_NULL_SQL = "SELECT '{rel}' AS relation, '{col}' AS column_name, 'not_null' AS test, count(*) FILTER (WHERE {col} IS NULL) AS failures FROM {rel}"
-QUALITY_UNIQUE_SQL = "SELECT '{rel}', '{col}', 'unique', (SELECT count(*) FROM (SELECT {col} FROM {rel} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1))"
-
 ORPHAN_TOKENS_SQL = """
 SELECT p.trader, p.token_mint FROM trader_pnl p WHERE NOT EXISTS (SELECT 1 FROM token_prices t WHERE t.token_mint = p.token_mint)
 """

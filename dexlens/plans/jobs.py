@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dexlens.operators import endpoints as E
 from dexlens.operators import marts as M
 from dexlens.operators import state as S
-from dexlens.operators.staging import STAGE_TRADES_SQL, stage_trades, staged_sql
+from dexlens.operators.staging import STAGE_TRADES_SQL, stage_trades
 from dexlens.functions.sqltext import with_ctes
 from dexlens.session import work_dir
 from dexlens.sources.tables import read_anchors, read_trades
@@ -164,4 +164,3 @@ TOKEN_PRICE_QUOTES_ORACLE = with_ctes(TOKEN_PRICES_CTE, E.TOKEN_PRICE_QUOTES_SQL
 PAIR_PRICE_QUOTES_ORACLE = with_ctes(MARKET_PRICES_CTE, E.PAIR_PRICE_QUOTES_SQL)
 TRADER_SUMMARY_ORACLE = with_ctes(STAGED_CTE, E.TRADER_SUMMARY_SQL)
 POSITION_PNL_ORACLE = with_ctes(TRADER_PNL_CTE, E.POSITION_PNL_SQL)
-STAGED_FROM = staged_sql

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dexlens.functions.decimals import dec
 from dexlens.schema import DECIMAL_NAMES, INTEGER_NAMES, TRADE_COLUMNS, TRADE_NAMES
 
 HEADER = ",".join(f'"{name}"' for name in TRADE_NAMES)

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from dexlens.functions.ordering import parse_block_time, utc_time
-from dexlens.schema import TRADE_NAMES
+from dexlens.functions.ordering import utc_time
 
 
 def with_block_date(trades: DataFrame) -> DataFrame:
@@ -106,9 +105,3 @@ def retained(df: DataFrame, ts_col: str, as_of: str, days: int) -> DataFrame:
     cutoff = F.timestamp_seconds(F.unix_seconds(utc_time(as_of)) - F.lit(days * 86400))
     return df.where(F.col(ts_col) >= cutoff)
 
-
-def block_time(col: str = "block_timestamp"):
-    return parse_block_time(F.col(col))
-
-
-TRADE_COLUMNS_ONLY = TRADE_NAMES
