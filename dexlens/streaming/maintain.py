@@ -149,6 +149,16 @@ class StateStore:
             raise ValueError(f"no {kind} state stored under {self.root}")
         return MERGE[kind](reduce(lambda a, b: a.unionByName(b), pieces))
 
+    def bind_checkpoint(self, spark: SparkSession, checkpoint: str) -> None:
+        """Record the stream checkpoint feeding this store, or check that it is the recorded one."""
+        marker = os.path.join(self.root, "stream_checkpoint")
+        if self.exists(spark, marker):
+            bound = spark.read.parquet(marker).first().checkpoint
+            if bound != checkpoint:
+                raise ValueError(f"store {self.root} is fed by checkpoint {bound}, not {checkpoint}")
+            return
+        spark.range(1).select(F.lit(checkpoint).alias("checkpoint")).write.parquet(marker)
+
     def last_committed_batch(self, spark: SparkSession) -> int | None:
         row = self.ledger(spark).agg(F.max("batch_id").alias("m")).first()
         return None if row.m is None else int(row.m)
@@ -191,7 +201,12 @@ def run_feed(
     kinds: tuple[str, ...] = ("market", "token", "trader"),
     files_per_trigger: int = 1,
 ) -> None:
-    """Process everything in the landing folder (available-now trigger), resuming from `checkpoint`."""
+    """Process everything in the landing folder (available-now trigger), resuming from `checkpoint`.
+
+    Micro-batch ids number the partials, so a store is tied to one stream
+    checkpoint; another checkpoint would restart the numbering and is refused.
+    """
+    store.bind_checkpoint(spark, checkpoint)
     stream = read_feed_stream(spark, landing, files_per_trigger)
     query = (
         stream.writeStream.foreachBatch(lambda df, eid: process_feed_batch(df, eid, store, anchors, kinds))

@@ -106,3 +106,14 @@ def test_stream_resumes_from_checkpoint(spark):
     run_feed(spark, landing, store, ckpt, anchors, ("market",))
     run_feed(spark, landing, store, ckpt, anchors, ("market",))
     assert sorted(S.market_state_view(store.read_state(spark, "market")).collect()) == _expected_market_state(spark)
+
+
+def test_store_refuses_a_second_checkpoint(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="bind-")
+    store = StateStore(os.path.join(root, "store"))
+    store.bind_checkpoint(spark, os.path.join(root, "ckpt-a"))
+    store.bind_checkpoint(spark, os.path.join(root, "ckpt-a"))
+    with pytest.raises(ValueError):
+        store.bind_checkpoint(spark, os.path.join(root, "ckpt-b"))
