@@ -18,6 +18,7 @@ MAX_INLINE_ANCHORS = 64
 
 SOL_KIND = "sol"
 USD_KIND = "usd"
+OTHER_KIND = "other"
 
 
 @dataclass(frozen=True)
@@ -37,8 +38,11 @@ class AnchorSet:
         return col.isin(self.mints)
 
     def kind(self, col: Column) -> Column:
+        """'sol', 'usd', or 'other' for an anchor of any other kind; NULL when not an anchor."""
+        others = [m for m, _, k in self.rows if k not in (SOL_KIND, USD_KIND)]
         expr = F.when(col.isin(self.of_kind(SOL_KIND)), F.lit(SOL_KIND))
-        return expr.when(col.isin(self.of_kind(USD_KIND)), F.lit(USD_KIND))
+        expr = expr.when(col.isin(self.of_kind(USD_KIND)), F.lit(USD_KIND))
+        return expr.when(col.isin(others), F.lit(OTHER_KIND)) if others else expr
 
     def symbol(self, col: Column) -> Column:
         expr = None
@@ -102,7 +106,10 @@ def with_anchor_sides(trades: DataFrame, anchors: DataFrame) -> DataFrame:
     inline = inline_anchors(anchors)
     if inline is not None:
         return trades.select("*", *_side_columns(inline))
-    table = anchors.select("mint", "symbol", "kind").where(F.col("mint").isNotNull()).dropDuplicates(["mint"])
+    table = anchors.select(
+        "mint", "symbol",
+        F.when(F.col("kind").isin(SOL_KIND, USD_KIND), F.col("kind")).otherwise(F.lit(OTHER_KIND)).alias("kind"),
+    ).where(F.col("mint").isNotNull()).dropDuplicates(["mint"])
     src = table.select(F.col("mint").alias("_src_mint"), F.col("kind").alias("src_kind"), F.col("symbol").alias("src_symbol"))
     dst = table.select(F.col("mint").alias("_dst_mint"), F.col("kind").alias("dst_kind"), F.col("symbol").alias("dst_symbol"))
     out = trades.join(src, trades["source_mint"] == src["_src_mint"], "left")
@@ -123,7 +130,8 @@ def with_mint_anchor(df: DataFrame, anchors: DataFrame, col: str, kind_name: str
     inline = inline_anchors(anchors)
     if inline is not None:
         return df.select("*", inline.kind(F.col(col)).alias(kind_name), inline.symbol(F.col(col)).alias(symbol_name))
+    kind = F.when(F.col("kind").isin(SOL_KIND, USD_KIND), F.col("kind")).otherwise(F.lit(OTHER_KIND))
     table = anchors.select(
-        F.col("mint").alias("_am"), F.col("kind").alias(kind_name), F.col("symbol").alias(symbol_name)
+        F.col("mint").alias("_am"), kind.alias(kind_name), F.col("symbol").alias(symbol_name)
     ).where(F.col("_am").isNotNull()).dropDuplicates(["_am"])
     return df.join(table, df[col] == table["_am"], "left").drop("_am")

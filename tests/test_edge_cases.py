@@ -182,3 +182,13 @@ def test_read_trades_csv_files(spark, tmp_path):
     (tmp_path / "seed.csv").write_text(header + "\n" + line + "\n")
     rows = read_trades_csv(spark, str(tmp_path)).collect()
     assert len(rows) == 1 and rows[0].dex == '"pond"' and rows[0].amount_in == Decimal(2)
+
+
+def test_anchor_of_another_kind_is_still_an_anchor(spark):
+    from dexlens.schema import ANCHOR_SCHEMA
+
+    # A made-up fourth anchor with a kind outside sol/usd.
+    anchors = X.anchors(spark).unionByName(spark.createDataFrame([("EurcMadeUp", "EURC", "eur")], ANCHOR_SCHEMA))
+    rows = [X.trade(1, 1, "u", "me", "EurcMadeUp", X.X, 5, 10, 1, 1, 100, 10, 10)]
+    staged = stage_trades(X.edge_trades(spark, rows), anchors).collect()
+    assert len(staged) == 1 and staged[0].trade_direction == "buy" and staged[0].volume_usd == Decimal(0)
