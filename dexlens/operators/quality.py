@@ -34,12 +34,22 @@ def _unique_failures(df: DataFrame, col: str) -> DataFrame:
     return dup.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def quality_report(relations: dict[str, DataFrame], anchor_mints: list[str]) -> DataFrame:
-    """The 24 declared tests: relation, column_name, test, failures (rows or duplicated values)."""
+ROW_COUNT = "row_count"
+
+
+def quality_report(relations: dict[str, DataFrame], anchor_mints: list[str], with_row_counts: bool = False) -> DataFrame:
+    """The 24 declared tests: relation, column_name, test, failures (rows or duplicated values).
+
+    With `with_row_counts`, the same single pass over each relation also
+    yields a (relation, '*', 'row_count', rows) row, so a build can report
+    its layer sizes without scanning again.
+    """
     parts = []
     for rel in REPORT_ORDER:
         df = relations[rel]
         checks = [(c, "not_null", F.count_if(F.col(c).isNull())) for c in NOT_NULL[rel]]
+        if with_row_counts:
+            checks.append(("*", ROW_COUNT, F.count(F.lit(1))))
         if rel == "staged_trades":
             bad = F.col("anchor_mint").isNotNull() & ~F.col("anchor_mint").isin(anchor_mints)
             checks.append(("anchor_mint", "accepted_values", F.count_if(bad)))

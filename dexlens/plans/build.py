@@ -55,14 +55,23 @@ def refresh(spark: SparkSession, trades: DataFrame, anchors: DataFrame, out: str
         "token_prices": spark.read.parquet(paths["token_prices"]),
         "trader_pnl": spark.read.parquet(paths["trader_pnl"]),
     }
-    report = Q.quality_report(relations, anchor_mint_list(anchors))
-    report.coalesce(1).write.mode("overwrite").parquet(paths["quality_report"])
+    checks_path = os.path.join(out, "checks_and_counts")
+    Q.quality_report(relations, anchor_mint_list(anchors), with_row_counts=True).coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(checks_path)
+    checks = spark.read.parquet(checks_path)
+    checks.where(F.col("test") != Q.ROW_COUNT).write.mode("overwrite").parquet(paths["quality_report"])
     relations["quality_report"] = spark.read.parquet(paths["quality_report"])
+    relations["layer_counts"] = checks.where(F.col("test") == Q.ROW_COUNT).select(
+        F.col("relation").alias("layer"), F.col("failures").alias("rows")
+    )
     return relations
 
 
 def layer_rows(relations: dict[str, DataFrame]) -> DataFrame:
-    """One row per build layer with its row count."""
+    """One row per build layer with its row count (from the quality pass when the build made one)."""
+    if "layer_counts" in relations:
+        return relations["layer_counts"]
     return Q.layer_counts({name: relations[name] for name in LAYERS}).withColumnRenamed("relation", "layer")
 
 
