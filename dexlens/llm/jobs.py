@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dexlens.llm import bpe, language, line_dedup, mixing, simhash
+from dexlens.llm import bpe, exact_dedup, language, licenses, line_dedup, mixing, simhash, warc
 from dexlens.llm.tables import fold_of, read_table
+from dexlens.session import work_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 HELD_OUT_LANGUAGE_FOLDS = 5
@@ -57,3 +58,29 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint over three-word shingles and its group within three bits."""
     groups = simhash.simhash_groups(read_table(spark, folder, "documents"), shingle_length=3, max_bits=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of its equal texts."""
+    found = exact_dedup.deduplicate_files(spark, f"{folder}/documents.parquet", work_dir(spark, "exact_copies"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, read the archive back and report each record."""
+    archive = work_dir(spark, "page_archive")
+    warc.write_archive(read_table(spark, folder, "pages"), archive)
+    record = warc.read_archive(spark, archive)
+    refers_to = F.regexp_extract(warc.header_value(F.col("header"), "WARC-Refers-To"), r"page:(-?\d+)", 1)
+    return record.select(
+        F.col("id").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        warc.header_value(F.col("header"), "WARC-Type").alias("record_type"),
+        refers_to.cast("long").alias("refers_to"),
+    )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The license phrases and notices of every document."""
+    return licenses.scan_licenses(read_table(spark, folder, "documents"))
