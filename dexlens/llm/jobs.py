@@ -7,12 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dexlens.llm import bpe, exact_dedup, language, licenses, line_dedup, mixing, simhash, warc
+from dexlens.llm import bpe, exact_dedup, language, licenses, line_dedup, lm_scoring, mixing, neighbours, simhash, warc
 from dexlens.llm.tables import fold_of, read_table
 from dexlens.session import work_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 HELD_OUT_LANGUAGE_FOLDS = 5
+HELD_OUT_SCORING_FOLDS = 10
 
 
 def rank_file() -> str:
@@ -84,3 +85,16 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The license phrases and notices of every document."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, among all."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under models learned from nine tenths of the documents."""
+    held_out = fold_of("doc_id", HELD_OUT_SCORING_FOLDS) == 0
+    found = lm_scoring.score_texts(read_table(spark, folder, "documents"), ~held_out, bpe.read_ranks(spark, rank_file()))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
