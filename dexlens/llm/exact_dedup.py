@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from dexlens.llm.tables import stored
 
-STATE_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else every state partition reserves megabytes of disk for its logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -44,13 +47,15 @@ def update_index(stream: DataFrame, folder: str, id_column: str, text: str, dige
         changes.write.mode("overwrite").parquet(f"{folder}/changes/batch={batch}")
 
     spark = stream.sparkSession
-    before = spark.conf.get(PROVIDER_KEY)
-    spark.conf.set(PROVIDER_KEY, STATE_PROVIDER)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         writer = state.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", f"{folder}/checkpoint")
         writer.trigger(availableNow=True).start().awaitTermination()
     finally:
-        spark.conf.set(PROVIDER_KEY, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,10 +75,9 @@ def exact_duplicates(
     """
     rows = digested(docs, id_column, text, digest)
     index = stored(index, "text_index")
-    repeated = index.where("copies > 1")
-    members = rows.join(repeated, "digest")
-    keepers = members.where("place = keeper.place").select("digest", F.col("text").alias("kept_text"))
-    differing = members.join(keepers, "digest").where("text != kept_text").select("digest").distinct()
+    # All texts under a digest are equal if the smallest and the largest are; copies combine in each task.
+    hits = rows.join(index.where("copies > 1").select("digest"), "digest", "left_semi")
+    differing = hits.groupBy("digest").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low != high").select("digest")
     differing = stored(differing, "differing_texts")
     found = rows.select("id", "digest", "place").join(index, "digest")
     if not differing.isEmpty():
