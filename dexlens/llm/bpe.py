@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 #: The split pattern published with the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct words that a task remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
