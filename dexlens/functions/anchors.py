@@ -51,24 +51,11 @@ class AnchorSet:
         return expr if expr is not None else F.lit(None).cast("string")
 
 
-_RESOLVED: dict[tuple[int, str], AnchorSet | None] = {}
-
-
 def inline_anchors(anchors: DataFrame) -> AnchorSet | None:
     """Read a bounded anchor table into an AnchorSet, or None when it exceeds the inline bound.
 
-    The result is remembered per anchor plan and set of input files, so one
-    job that stages, prices and quotes reads the anchor table once.
+    It is read anew each time, since the table may have been replaced.
     """
-    key = (anchors.semanticHash(), "|".join(sorted(anchors.inputFiles())))
-    if key not in _RESOLVED:
-        if len(_RESOLVED) > 256:
-            _RESOLVED.clear()
-        _RESOLVED[key] = _read_inline(anchors)
-    return _RESOLVED[key]
-
-
-def _read_inline(anchors: DataFrame) -> AnchorSet | None:
     rows = (
         anchors.where(F.col("mint").isNotNull())
         .select("mint", "symbol", "kind")

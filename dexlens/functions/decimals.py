@@ -9,6 +9,7 @@ column expressions, so they stay inside whole-stage code generation.
 
 Bounds (beyond them ANSI mode raises rather than returning a wrong value):
   div9        operands fit decimal(20,9)
+  div9_wide   the dividend fits decimal(29,9), the divisor decimal(20,9), their quotient decimal(37,9)
   mul9        |x| < 1e17, y fits decimal(20,9)
   mul_exact   |x| < 1e17, y fits decimal(20,9), |x*y| < 1e19
   mul_round9  |x| < 1e21, |y| < 1e20, result fits decimal(38,9)
@@ -69,6 +70,15 @@ def div9(a: Column | str, b: Column | str) -> Column:
     return F.when(b != 0, exact.cast(dec(38, 9)))
 
 
+def div9_wide(a: Column | str, b: Column | str) -> Column:
+    """As ``div9``, for a dividend up to decimal(29,9): the whole quotient first, then the remainder's."""
+    a = as_col(a).cast(dec(29, 9))
+    b = as_col(b).cast(dec(20, 9))
+    rest = a % b
+    whole = ((a - rest) / b).cast(dec(28, 0))
+    return F.when(b != 0, (whole + div9(rest, b).cast(dec(18, 9))).cast(dec(38, 9)))
+
+
 def mean9(total: Column | str, count: Column | str) -> Column:
     """total / count truncated toward zero to 9 decimals, for a scale-9 sum and a row count; NULL when count is 0."""
     a = as_col(total).cast(dec(37, 9))

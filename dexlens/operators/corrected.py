@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.functions.anchors import SOL_KIND, with_mint_anchor
-from dexlens.functions.decimals import dec, div9, mul_exact, mul_round9
+from dexlens.functions.decimals import dec, div9, div9_wide, mul_exact, mul_round9
 from dexlens.functions.ordering import CHAIN_ORDER
 from dexlens.functions.sqltext import sql_round9_product
 
@@ -33,7 +33,7 @@ def normalize(staged: DataFrame, anchors: DataFrame) -> DataFrame:
     rate = F.col("sol_usd_price")
     return tagged.select(
         "*",
-        F.when(sol, F.col("price_in_anchor")).otherwise(div9("price_in_anchor", rate)).cast(dec(38, 9)).alias("price_sol"),
+        F.when(sol, F.col("price_in_anchor")).otherwise(div9_wide("price_in_anchor", rate)).cast(dec(38, 9)).alias("price_sol"),
         F.when(sol, mul_exact("price_in_anchor", rate)).otherwise(F.col("price_in_anchor").cast(dec(38, 18))).cast(dec(38, 18)).alias("price_usd"),
         F.when(sol, F.col("anchor_amount").cast(dec(38, 9))).otherwise(div9("anchor_amount", rate)).cast(dec(38, 9)).alias("volume_sol"),
         F.when(sol, mul_exact("anchor_amount", rate)).otherwise(F.col("anchor_amount").cast(dec(38, 18))).cast(dec(38, 18)).alias("volume_usd"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.functions.anchors import SOL_KIND, USD_KIND, with_anchor_sides
-from dexlens.functions.decimals import dec, mean9, mul9, mul_exact, mul_round9
+from dexlens.functions.decimals import dec, mean9, mul_exact, mul_round9
 from dexlens.functions.sqltext import sql_round9_product
 from dexlens.operators.state import MARKET_COLUMNS, TOKEN_COLUMNS
 
@@ -41,7 +41,7 @@ def market_prices(market_state: DataFrame, anchors: DataFrame) -> DataFrame:
         *MARKET_COLUMNS,
         "price_sol",
         "price_usd",
-        mul9("total_liquidity", "price_sol").alias("market_cap_sol"),
+        mul_round9("total_liquidity", "price_sol").alias("market_cap_sol"),
         mul_round9(F.col("total_liquidity"), F.col("price_usd")).alias("market_cap_usd"),
     )
 
@@ -58,7 +58,7 @@ def token_prices(token_state: DataFrame) -> DataFrame:
         *TOKEN_COLUMNS,
         "price_sol",
         "price_usd",
-        mul9("max_liquidity", "price_sol").alias("market_cap_sol"),
+        mul_round9("max_liquidity", "price_sol").alias("market_cap_sol"),
         mul_round9(F.col("max_liquidity"), F.col("price_usd")).alias("market_cap_usd"),
     )
 

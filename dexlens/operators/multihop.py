@@ -6,8 +6,9 @@ SOL, dollar anchors at 1 / the SOL rate of their latest swap) and tokens
 with an anchored market take their latest anchored price in true SOL.  Each
 round prices every unpriced token next to a priced one, through its deepest
 such market (ties: fewer hops, then market), and stops when a round adds
-nothing.  Work per round is a join of the edge table (one row per market)
-with the priced table (one row per token); each round is checkpointed, so
+nothing.  Only tokens priced in the last
+round can reach new ones, so a round joins the edge table (one row per market)
+with those alone; each round is checkpointed, so
 lineage stays short however long the paths.
 """
 
@@ -21,8 +22,6 @@ from dexlens.functions.ordering import CHAIN_ORDER
 from dexlens.operators.corrected import normalize
 from dexlens.operators.staging import stage_trades
 
-MAX_ROUNDS = 64
-
 
 def market_edges(trades: DataFrame) -> DataFrame:
     """Per market and direction, the multiplier taking a price of `from_mint` to one of `to_mint`.
@@ -75,13 +74,14 @@ def seed_prices(trades: DataFrame, anchors: DataFrame) -> DataFrame:
     return seeds.where(F.col("token_mint").isNotNull() & (F.col("token_mint") != ""))
 
 
-def multi_hop_token_prices(trades: DataFrame, anchors: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def multi_hop_token_prices(trades: DataFrame, anchors: DataFrame) -> DataFrame:
     """Per reachable token: price in SOL, hops from an anchor and the market of the last hop."""
     edges = market_edges(trades).checkpoint()
     priced = seed_prices(trades, anchors).checkpoint()
-    for _ in range(max_rounds):
+    newest = priced
+    while True:
         reach = edges.join(
-            priced.select(F.col("token_mint").alias("from_mint"), F.col("price_sol").alias("from_price"), F.col("hops").alias("from_hops")),
+            newest.select(F.col("token_mint").alias("from_mint"), F.col("price_sol").alias("from_price"), F.col("hops").alias("from_hops")),
             "from_mint",
         ).join(priced.select(F.col("token_mint").alias("to_mint")), "to_mint", "left_anti")
         best = reach.groupBy("to_mint").agg(
@@ -93,7 +93,8 @@ def multi_hop_token_prices(trades: DataFrame, anchors: DataFrame, max_rounds: in
             (F.col("b.from_hops") + 1).alias("hops"),
             F.col("b.market").alias("via_market"),
         ).checkpoint()
-        if new.limit(1).count() == 0:
+        if new.isEmpty():
             break
+        newest = new
         priced = priced.unionByName(new).checkpoint()
     return priced.select("token_mint", "price_sol", F.col("hops").cast("int").alias("hops"), "via_market")

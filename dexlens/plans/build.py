@@ -13,7 +13,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dexlens.functions.anchors import inline_anchors
 from dexlens.operators import marts as M
 from dexlens.operators import quality as Q
 from dexlens.operators import state as S
@@ -27,10 +26,7 @@ LAYERS = ["staged_trades", "market_state", "token_state", "trader_state", "marke
 
 def anchor_mint_list(anchors: DataFrame) -> list[str]:
     """The anchor mints as a list, for accepted-value tests."""
-    inline = inline_anchors(anchors)
-    if inline is None:
-        raise ValueError("anchor table too large to test accepted values against")
-    return inline.mints
+    return sorted(r.mint for r in anchors.select("mint").where("mint IS NOT NULL").distinct().collect())
 
 
 def refresh(spark: SparkSession, trades: DataFrame, anchors: DataFrame, out: str) -> dict[str, DataFrame]:

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from dexlens.schema import DECIMAL_NAMES, INTEGER_NAMES, TRADE_COLUMNS, TRADE_NAMES
 
 HEADER = ",".join(f'"{name}"' for name in TRADE_NAMES)
-FIELD = r'"(?:[^"]|"")*"'
-LINE_SHAPE = rf"^{FIELD}(?:,{FIELD})*$"
+#: Possessive repeats never step back, so a field may be of any length.
+FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+LINE_SHAPE = rf"^{FIELD}(?:,{FIELD})*+\z"
 NUMBER = r"^([+-]?)([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))?$"
 
 
@@ -25,17 +26,17 @@ def _exact_at_9(text: Column) -> Column:
     int_part = F.regexp_extract(text, NUMBER, 2)
     frac_part = F.regexp_extract(text, NUMBER, 3)
     exp_text = F.regexp_extract(text, NUMBER, 4)
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.cast("int"))
+    exponent = F.when(exp_text == "", F.lit(0)).otherwise(exp_text.try_cast("int"))
     digits = F.concat(int_part, frac_part)
     trailing = F.length(digits) - F.length(F.regexp_replace(digits, "0+$", ""))
     scale = F.length(frac_part) - exponent - trailing
     shaped = text.rlike(NUMBER) & (F.length(digits) > 0)
-    return shaped & ((scale <= 9) | (F.length(F.regexp_replace(digits, "0", "")) == 0))
+    return F.coalesce(shaped & ((scale <= 9) | (F.length(F.regexp_replace(digits, "0", "")) == 0)), F.lit(False))
 
 
 def parse_trade_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty, non-header line with its parsed fields and a reject reason (NULL when valid)."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     cleaned = lines.select("file_name", "line_no", "line", text.alias("_text"))
     data = cleaned.where((F.col("line_no") != 1) & (F.col("_text") != F.lit(HEADER)) & (F.col("_text") != ""))
     fields = F.transform(F.regexp_extract_all(F.col("_text"), F.lit(f"({FIELD})"), 1), lambda f: F.regexp_replace(F.substring(f, 2, 1 << 30), '"$', ""))
@@ -82,8 +83,8 @@ def _duck_number_ok(field: str) -> str:
 
 
 def _load_sql() -> str:
-    field = FIELD
-    shape = LINE_SHAPE
+    field = r'"(?:[^"]|"")*"'
+    shape = rf"^{field}(?:,{field})*$"
     casts = []
     ok = [f"regexp_matches(t, '{shape}')", f"len(f) = {len(TRADE_COLUMNS)}"]
     for i, (name, _) in enumerate(TRADE_COLUMNS, start=1):

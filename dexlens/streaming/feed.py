@@ -25,6 +25,10 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
     return feed.join(firsts, ["batch_id", "arrived_at"], "left_semi")
 
 
+#: Input of one micro-batch; large enough that a backlog takes few of them.
+BYTES_PER_TRIGGER = 64 << 30
+
+
 def once_counted_trades(feed: DataFrame) -> DataFrame:
     """The trade columns of the feed rows that count (earliest delivery of each batch)."""
     return first_deliveries(feed).select(*TRADE_NAMES)
@@ -63,11 +67,15 @@ def land_deliveries(feed: DataFrame, landing: str, chunks: int = 4, first: int =
     return count
 
 
-def read_feed_stream(spark, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a streaming DataFrame with the declared feed schema."""
+def read_feed_stream(spark, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The landing folder as a streaming DataFrame with the declared feed schema.
+
+    A micro-batch takes files up to ``BYTES_PER_TRIGGER``, or a given number of files.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BYTES_PER_TRIGGER)
     return (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .option(*limit)
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )

@@ -2,21 +2,20 @@
 
 Storage layout under one store folder (shared storage):
 
-    parts/<kind>/batch_id=N/epoch=E/   partial state of the rows of feed batch N read by micro-batch E
+    parts/<kind>/epoch=E/               partial states, by delivery, of the rows read by micro-batch E
     ledger/epoch=E/                    (batch_id, arrived_at) committed by micro-batch E
     snapshots/<kind>/snapshot=K/        a compacted state
     snapshots/<kind>/_meta/snapshot=K/  the last batch_id and micro-batch that snapshot covers
-
-Each micro-batch (``foreachBatch``) keeps each batch's earliest delivery,
-drops batches already committed from an earlier delivery, stages the rows
-once, and overwrites its own (batch_id, epoch) partials (dynamic partition
-overwrite), so a replayed micro-batch replaces its own output instead of
-adding to it, and a delivery spread over several files may be read by
-several micro-batches without one piece replacing another.  Only then is
-its ledger entry written.  Readers merge the
-newest snapshot with the committed partials of later batches only, so a
-reader never sees a half-written batch, and trader and token state are read
-against the same ledger.  Late rows need no watermark: every state is a
+    snapshots/<kind>/_taken/snapshot=K/ the delivery that snapshot counts for each batch
+
+Each micro-batch (``foreachBatch``) stages its rows once and writes one partial
+state per delivery (batch_id, arrived_at) into its own folder, so a replayed
+micro-batch replaces its own output instead of adding to it.  Only then is its
+ledger entry written.  Which delivery of a batch counts is decided on reading:
+the one that the newest snapshot took, else the earliest committed one.  So it
+does not matter over how many files and micro-batches a delivery is spread, or
+which delivery is read first.  Trader and token state are read against the same
+ledger.  Late rows need no watermark: every state is a
 mergeable aggregate, so an old row simply merges in.
 """
 
@@ -34,7 +33,7 @@ from dexlens.functions.timeparts import utc_hour
 from dexlens.operators import state as S
 from dexlens.operators.staging import stage_trades
 from dexlens.schema import TRADE_NAMES
-from dexlens.streaming.feed import first_deliveries, read_feed_stream
+from dexlens.streaming.feed import read_feed_stream
 
 KINDS = ("market", "token", "trader", "hourly")
 KEYS = {"market": ["market"], "token": ["token_mint"], "trader": ["trader", "token_mint"], "hourly": ["market", "hour"]}
@@ -110,7 +109,7 @@ class StateStore:
         fs, p = self._fs(spark, meta)
         return sorted(int(s.getPath().getName().split("=", 1)[1]) for s in fs.listStatus(p) if s.getPath().getName().startswith("snapshot="))
 
-    def write_snapshot(self, spark: SparkSession, kind: str, state: DataFrame, last_batch_id: int, last_epoch: int) -> int:
+    def write_snapshot(self, spark: SparkSession, kind: str, state: DataFrame, last_batch_id: int, last_epoch: int, taken: DataFrame | None = None) -> int:
         """Write a new snapshot (never over an existing one) and record the last batch it covers."""
         ids = self.snapshot_ids(spark, kind)
         new_id = (ids[-1] + 1) if ids else 0
@@ -120,9 +119,23 @@ class StateStore:
             F.lit(int(last_batch_id)).cast("bigint").alias("last_batch_id"),
             F.lit(int(last_epoch)).cast("bigint").alias("last_epoch"),
         )
+        if taken is not None:
+            taken.write.parquet(self._taken_path(kind, new_id))
         meta.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.snapshot_root(kind), "_meta", f"snapshot={new_id}"))
         return new_id
 
+    def _taken_path(self, kind: str, snapshot: int) -> str:
+        return os.path.join(self.snapshot_root(kind), "_taken", f"snapshot={snapshot}")
+
+    def counted_deliveries(self, spark: SparkSession, kind: str, ledger: DataFrame) -> DataFrame:
+        """Per batch the one delivery that counts: as the newest snapshot took it, else the earliest."""
+        first = ledger.groupBy("batch_id").agg(F.min("arrived_at").alias("arrived_at"))
+        ids = self.snapshot_ids(spark, kind)
+        if not ids or not self.exists(spark, self._taken_path(kind, ids[-1])):
+            return first
+        taken = spark.read.parquet(self._taken_path(kind, ids[-1]))
+        return taken.unionByName(first.join(taken, "batch_id", "left_anti"))
+
     def latest_snapshot(self, spark: SparkSession, kind: str) -> tuple[DataFrame | None, int]:
         """The newest snapshot and the last micro-batch it covers."""
         ids = self.snapshot_ids(spark, kind)
@@ -137,8 +150,9 @@ class StateStore:
         if not self.exists(spark, path):
             return None
         parts = spark.read.parquet(path)
-        committed = ledger.select("batch_id", "epoch").where(F.col("epoch") > F.lit(after_epoch)).distinct()
-        return parts.join(committed, ["batch_id", "epoch"], "left_semi").drop("batch_id", "epoch")
+        delivery = ["batch_id", "arrived_at"]
+        committed = ledger.where(F.col("epoch") > F.lit(after_epoch)).join(self.counted_deliveries(spark, kind, ledger), delivery, "left_semi")
+        return parts.join(committed, [*delivery, "epoch"], "left_semi").drop(*delivery, "epoch")
 
     def read_state(self, spark: SparkSession, kind: str, ledger: DataFrame | None = None) -> DataFrame:
         """The current state: newest snapshot merged with committed partials of later batches."""
@@ -165,28 +179,17 @@ class StateStore:
 
 
 def process_feed_batch(batch: DataFrame, epoch_id: int, store: StateStore, anchors: DataFrame, kinds: tuple[str, ...]) -> None:
-    """Fold one micro-batch of feed rows into per-batch partial states, then commit it in the ledger.
+    """Fold one micro-batch of feed rows into partial states by delivery, then commit it in the ledger.
 
     Only the staged rows are persisted; every partial and the ledger entry
     are computed from them.  A delivery whose rows all fail staging leaves no
     ledger entry, which is harmless: a redelivery of it stages to nothing too.
     """
-    spark = batch.sparkSession
-    firsts = first_deliveries(batch)
-    seen = store.ledger(spark).select("batch_id", F.col("arrived_at").alias("_seen_at"))
-    fresh = firsts.join(seen, "batch_id", "left").where(
-        F.col("_seen_at").isNull() | (F.col("_seen_at") == F.col("arrived_at"))
-    )
-    staged = stage_trades(fresh.select("batch_id", "arrived_at", *TRADE_NAMES), anchors, keep=("batch_id", "arrived_at"))
+    staged = stage_trades(batch.select("batch_id", "arrived_at", *TRADE_NAMES), anchors, keep=("batch_id", "arrived_at"))
     staged = staged.persist()
     for kind in kinds:
-        partial = BUILD[kind](staged, ("batch_id",)).withColumn("epoch", F.lit(int(epoch_id)).cast("bigint"))
-        (
-            partial.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", "epoch")
-            .parquet(store.part_path(kind))
-        )
+        partial = BUILD[kind](staged, ("batch_id", "arrived_at"))
+        partial.write.mode("overwrite").parquet(os.path.join(store.part_path(kind), f"epoch={int(epoch_id)}"))
     deliveries = staged.select("batch_id", "arrived_at").distinct()
     deliveries.write.mode("overwrite").parquet(os.path.join(store.ledger_path, f"epoch={int(epoch_id)}"))
     staged.unpersist()
@@ -199,7 +202,7 @@ def run_feed(
     checkpoint: str,
     anchors: DataFrame,
     kinds: tuple[str, ...] = ("market", "token", "trader"),
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> None:
     """Process everything in the landing folder (available-now trigger), resuming from `checkpoint`.
 
@@ -232,6 +235,6 @@ def rollup(spark: SparkSession, store: StateStore, kind: str) -> tuple[DataFrame
     _, covered = store.latest_snapshot(spark, kind)
     last_batch = -1 if top.b is None else int(top.b)
     last_epoch = covered if top.e is None else max(int(top.e), covered)
-    new_id = store.write_snapshot(spark, kind, state, last_batch, last_epoch)
+    new_id = store.write_snapshot(spark, kind, state, last_batch, last_epoch, store.counted_deliveries(spark, kind, ledger))
     ledger.unpersist()
     return spark.read.parquet(os.path.join(store.snapshot_root(kind), f"snapshot={new_id}")), new_id

@@ -135,11 +135,9 @@ def test_join_fallback_for_large_anchor_tables(spark, built, monkeypatch):
     from dexlens.functions import anchors as A
 
     monkeypatch.setattr(A, "MAX_INLINE_ANCHORS", 1)
-    A._RESOLVED.clear()
     staged = stage_trades(X.edge_trades(spark), built["anchors"])
     assert "In(" not in staged._jdf.queryExecution().executedPlan().toString()
     assert sorted(staged.collect()) == sorted(built["staged"].collect())
-    A._RESOLVED.clear()
 
 
 def test_edge_rows_quality_is_clean(spark, built):
