@@ -91,14 +91,13 @@ def daily_token_volume(staged: DataFrame) -> DataFrame:
 def dex_volume_share(staged: DataFrame) -> DataFrame:
     """Per exchange: swaps, USD volume and share of the total USD volume.
 
-    The total is a scalar subquery: one number computed by its own aggregate
-    and inlined, with no join.
+    The total sums the exchanges' rows, so trades are read once; there are as many rows as exchange names.
     """
-    total = staged.agg(F.sum("volume_usd").cast("double").alias("t"))
     per_dex = staged.groupBy("dex").agg(
         F.count(F.lit(1)).alias("swaps"), F.sum("volume_usd").cast(dec(38, 18)).alias("volume_usd")
     )
-    return per_dex.select("dex", "swaps", "volume_usd", (F.col("volume_usd").cast("double") / total.scalar()).alias("share"))
+    total = F.sum("volume_usd").over(Window.partitionBy()).cast("double")
+    return per_dex.select("dex", "swaps", "volume_usd", (F.col("volume_usd").cast("double") / total).alias("share"))
 
 
 def direction_mix(staged: DataFrame) -> DataFrame:
