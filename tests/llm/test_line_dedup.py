@@ -3,18 +3,21 @@
 import random
 from collections import Counter, defaultdict
 
+from corpus_pipeline import drop_site_boilerplate, keep_one_near_duplicate
 from dexlens.llm.line_dedup import drop_boilerplate_lines
 from tests.llm.rows import documents, odd_rows, prose
 
 
 def expected(rows, ratio, least):
-    pages, found = Counter(r[3] for r in rows), defaultdict(Counter)
-    for _, text, _, site in rows:
-        found[site].update({line.strip(" \t\n\r\f\v") for line in (text or "").split("\n")} - {""})
+    pages, found = Counter(), defaultdict(Counter)
+    for site, text in {(r[3], r[1]) for r in rows if r[1] is not None}:
+        pages[site] += 1
+        found[site].update({line.strip(" \t\n\r\f\v") for line in text.split("\n")} - {""})
     def kept(text, site):
         if text is None or pages[site] < least:
             return text
-        return "\n".join(x for x in text.split("\n") if found[site][x.strip(" \t\n\r\f\v")] <= ratio * pages[site])
+        left = [x for x in text.split("\n") if found[site][x.strip(" \t\n\r\f\v")] <= ratio * pages[site]]
+        return "\n".join(left) if "".join(left).strip(" \t\n\r\f\v") else text
     return {r[0]: kept(r[1], r[3]) for r in rows}
 
 
@@ -38,7 +41,18 @@ def test_lines_equal_plain_counts(spark):
 
 
 def test_small_sites_and_empty_tables_stay(spark):
-    docs = documents(spark, [(i, "same line", "en", None) for i in range(5)])
-    assert {r.text for r in drop_boilerplate_lines(docs).collect()} == {"same line"}
-    assert {r.text for r in drop_boilerplate_lines(docs, min_pages=5).collect()} == {""}
+    docs = documents(spark, [(i, f"same line\nown line {i}", "en", None) for i in range(5)])
+    assert {r.text for r in drop_boilerplate_lines(docs).collect()} == {f"same line\nown line {i}" for i in range(5)}
+    assert {r.text for r in drop_boilerplate_lines(docs, max_ratio=0.2, min_pages=5).collect()} == {f"own line {i}" for i in range(5)}
     assert drop_boilerplate_lines(docs.where("false")).count() == 0
+
+
+def test_one_copy_of_a_frequent_text_survives_the_corpus_stages(spark):
+    rng = random.Random(4)
+    copied = "\n".join(prose(rng, "en", 12) for _ in range(5))
+    rows = [(i, copied if i % 3 == 0 else "Menu\n" + "\n".join(prose(rng, "en", 12) for _ in range(5)), "en", "s") for i in range(90)]
+    rows.append((90, "Menu", "en", "s"))
+    docs = drop_site_boilerplate(spark, documents(spark, rows), "")
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert all(texts[i] == text.removeprefix("Menu\n") for i, text, *_ in rows)
+    assert [r.text for r in keep_one_near_duplicate(spark, docs, "").collect()].count(copied) == 1
