@@ -15,7 +15,7 @@ def _digest(line: Column) -> Column:
 
 
 def site_boilerplate(docs: DataFrame, site: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
-    """Per site, the digests of the lines found on over ``max_ratio`` of its pages.
+    """Per site, the digests of the lines found on over ``max_ratio`` of its pages and on ``min_pages`` at least.
 
     Equal texts of a site are one page.  A site has at most (lines per page / ``max_ratio``) such
     lines, however many pages it has.
@@ -25,20 +25,20 @@ def site_boilerplate(docs: DataFrame, site: str, text: str, max_ratio: float, mi
     lines = F.array_distinct(F.transform(F.split("text", "\n"), _digest))
     found = texts.select("site", "page", F.explode(lines).alias("line")).where("line IS NOT NULL").distinct()
     shares = found.groupBy("site", "line").agg(F.count("*").alias("with_line")).alias("f")
-    common = shares.join(pages.where(F.col("pages") >= min_pages).alias("p"), F.expr("f.site <=> p.site"))
+    common = shares.where(F.col("with_line") >= min_pages).join(pages.alias("p"), F.expr("f.site <=> p.site"))
     common = common.where(F.col("with_line") > F.col("pages") * max_ratio)
     return common.groupBy("f.site").agg(F.collect_set("line").alias("boilerplate"))
 
 
 def drop_boilerplate_lines(
-    docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 20
+    docs: DataFrame, site: str = "source", text: str = "text", max_ratio: float = 0.1, min_pages: int = 3
 ) -> DataFrame:
     """The documents with ``text`` freed of the lines on over ``max_ratio`` of their site's pages.
 
     ``lines_dropped`` counts them (a column of that name is replaced).  Lines are compared
     without outer white space; blank lines are never boilerplate.  A line counts once per page, and
     equal texts of a site count as one page, so that copies do not make their own lines boilerplate.
-    Sites of fewer than ``min_pages`` pages keep all lines, since a share of so few tells nothing.
+    Lines on fewer than ``min_pages`` pages stay, so that two pages of a small site may share a passage.
     Pages without a site form one site.  Null texts stay null; a text of boilerplate alone stays
     whole, since nothing would be left of it.
     """

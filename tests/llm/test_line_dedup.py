@@ -14,9 +14,10 @@ def expected(rows, ratio, least):
         pages[site] += 1
         found[site].update({line.strip(" \t\n\r\f\v") for line in text.split("\n")} - {""})
     def kept(text, site):
-        if text is None or pages[site] < least:
+        if text is None:
             return text
-        left = [x for x in text.split("\n") if found[site][x.strip(" \t\n\r\f\v")] <= ratio * pages[site]]
+        often = {x for x, n in found[site].items() if n >= least and n > ratio * pages[site]}
+        left = [x for x in text.split("\n") if x.strip(" \t\n\r\f\v") not in often]
         return "\n".join(left) if "".join(left).strip(" \t\n\r\f\v") else text
     return {r[0]: kept(r[1], r[3]) for r in rows}
 
@@ -34,16 +35,18 @@ def test_lines_equal_plain_counts(spark):
     got = drop_boilerplate_lines(docs, max_ratio=0.2)
     assert sorted(got.columns) == sorted(docs.columns)
     got = {r.doc_id: r for r in got.collect()}
-    want = expected(rows, 0.2, 20)
+    want = expected(rows, 0.2, 3)
     assert {i: r.text for i, r in got.items()} == want
     texts = {r[0]: r[1] for r in rows}
     assert all(r.lines_dropped == (texts[i] or "").count("\n") - (want[i] or "").count("\n") for i, r in got.items() if want[i])
 
 
-def test_small_sites_and_empty_tables_stay(spark):
-    docs = documents(spark, [(i, f"same line\nown line {i}", "en", None) for i in range(5)])
-    assert {r.text for r in drop_boilerplate_lines(docs).collect()} == {f"same line\nown line {i}" for i in range(5)}
-    assert {r.text for r in drop_boilerplate_lines(docs, max_ratio=0.2, min_pages=5).collect()} == {f"own line {i}" for i in range(5)}
+def test_small_sites_lose_lines_of_three_pages(spark):
+    menus = ["Menu\nTwice\n", "Menu\nTwice\n", "Menu\n", "", ""]
+    docs = documents(spark, [(i, f"{menu}own line {i}", "en", None) for i, menu in enumerate(menus)])
+    want = {0: "Twice\nown line 0", 1: "Twice\nown line 1"} | {i: f"own line {i}" for i in (2, 3, 4)}
+    assert {r.doc_id: r.text for r in drop_boilerplate_lines(docs).collect()} == want
+    assert {r.text for r in drop_boilerplate_lines(docs, min_pages=4).collect()} == {m + f"own line {i}" for i, m in enumerate(menus)}
     assert drop_boilerplate_lines(docs.where("false")).count() == 0
 
 
