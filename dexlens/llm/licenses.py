@@ -3,7 +3,7 @@
 Every k-gram of a text is joined to the places where it stands in a set of notice templates.  Each
 match votes for a diagonal: the offset of the template within the text.  Neighbouring diagonals
 merge, so that a notice with a word more or less is still one span, and a span counts when enough of
-its template has voted.
+its template's words stand in their places there.
 """
 
 from __future__ import annotations
@@ -32,6 +32,9 @@ NOTICES = {
     "cc-by-sa": "licensed under a creative commons attribution sharealike",
 }
 
+#: The word of a notice that tells its license from its nearest relatives, and so never changes.
+DECISIVE = {"apache-2": "2", "gpl-3": "3", "mpl-2": "2", "cc-by-sa": "sharealike"}
+
 
 @dataclass(frozen=True)
 class Template:
@@ -39,6 +42,11 @@ class Template:
     words: tuple[str, ...]
     exact: bool
 
+    @property
+    def decisive(self) -> int | None:
+        """The place of the word that has to stand in every span."""
+        return None if self.exact or self.label not in DECISIVE else self.words.index(DECISIVE[self.label])
+
 
 def templates(phrases: dict[str, str], notices: dict[str, str]) -> list[Template]:
     found = [Template(k, tuple(v.split()), True) for k, v in phrases.items()] + [Template(k, tuple(v.split()), False) for k, v in notices.items()]
@@ -57,38 +65,43 @@ def words_of(text: Column) -> Column:
 
 
 def votes(docs: DataFrame, known: list[Template]) -> DataFrame:
-    """Per document, template and diagonal, the set of template places whose k-grams match.
+    """Per document, template and diagonal with a matching k-gram, the template places whose words match.
 
     The join is on the k-gram's hash and then on its words, so no chance hit votes.
     """
     spark: SparkSession = docs.sparkSession
-    places = [(n, i, *t.words[i : i + K]) for n, t in enumerate(known) for i in range(len(t.words) - K + 1)]
+    places = [(n, i, list(t.words), *t.words[i : i + K]) for n, t in enumerate(known) for i in range(len(t.words) - K + 1)]
     names = [f"w{j}" for j in range(K)]
-    table = spark.createDataFrame(places, ["template", "place", *names]).withColumn("gram", F.xxhash64(*names))
+    table = spark.createDataFrame(places, ["template", "place", "wanted", *names]).withColumn("gram", F.xxhash64(*names))
     last = F.size("words") - K
     grams = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get("words", i + j) for j in range(K)]))
     rolling = docs.where(last >= 0).select("id", "words", F.posexplode(grams).alias("at", "gram"))
     same = [F.get("words", F.col("at") + j) == F.col(n) for j, n in enumerate(names)]
     # The templates' few k-grams come from the caller, never from the documents.
     hits = rolling.join(F.broadcast(table), [rolling.gram == table.gram, *same])
-    return hits.groupBy("id", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(F.collect_set("place").alias("places"))
+    diagonal = F.col("at") - F.col("place")
+    every = F.sequence(F.lit(0), F.size("wanted") - 1)
+    # A place before the text's first word has no word there.
+    stands = F.filter(every, lambda i: (diagonal + i >= 0) & (F.get("words", diagonal + i) == F.get("wanted", i)))
+    return hits.select("id", "template", diagonal.alias("diagonal"), stands.alias("places")).distinct()
 
 
 def license_spans(docs: DataFrame, known: list[Template], min_share: float) -> DataFrame:
     """``id``, ``label``, ``exact``, ``first_word``, ``last_word`` and ``share`` of every span found."""
     spark = docs.sparkSession
-    facts = [(n, t.label, t.exact, len(t.words) - K + 1) for n, t in enumerate(known)]
-    facts = spark.createDataFrame(facts, "template long, label string, exact boolean, grams int")
+    facts = [(n, t.label, t.exact, len(t.words), t.decisive) for n, t in enumerate(known)]
+    facts = spark.createDataFrame(facts, "template long, label string, exact boolean, size int, decisive int")
     order = Window.partitionBy("id", "template").orderBy("diagonal")
     starts = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > MAX_SHIFT), F.lit(True))
     runs = votes(docs, known).join(facts, "template").withColumn("run", F.sum(starts.cast("int")).over(order))
-    spans = runs.groupBy("id", "template", "label", "exact", "grams", "run").agg(
+    spans = runs.groupBy("id", "template", "label", "exact", "size", "decisive", "run").agg(
         F.min(F.col("diagonal") + F.array_min("places")).alias("first_word"),
-        F.max(F.col("diagonal") + F.array_max("places") + K - 1).alias("last_word"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("voted"),
+        F.max(F.col("diagonal") + F.array_max("places")).alias("last_word"),
+        F.array_distinct(F.flatten(F.collect_list("places"))).alias("found"),
     )
-    spans = spans.withColumn("share", F.col("voted") / F.col("grams"))
-    return spans.where((F.col("share") == 1) | (~F.col("exact") & (F.col("share") >= min_share))).drop("template", "grams", "run", "voted")
+    spans = spans.where(F.col("decisive").isNull() | F.array_contains("found", F.col("decisive")))
+    spans = spans.withColumn("share", F.size("found") / F.col("size"))
+    return spans.where((F.col("share") == 1) | (~F.col("exact") & (F.col("share") >= min_share))).drop("template", "size", "decisive", "run", "found")
 
 
 def scan_licenses(

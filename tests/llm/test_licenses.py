@@ -3,7 +3,7 @@
 import random
 import re
 
-from dexlens.llm.licenses import NOTICES, PHRASES, scan_licenses
+from dexlens.llm.licenses import DECISIVE, NOTICES, PHRASES, scan_licenses
 from tests.llm.rows import documents, odd_rows, prose
 
 
@@ -41,9 +41,22 @@ def test_notices_survive_small_changes(spark):
         want[i] = label
     rows.append((99, "free software under the license of any person " * 5, "en", "s"))
     got = {r.doc_id: r for r in scan_licenses(documents(spark, rows)).collect()}
-    assert all(label in got[i].labels.split(",") for i, label in want.items() if len(NOTICES[label].split()) > 10)
+    assert all(label in got[i].labels.split(",") for i, label in want.items())
     assert got[99].labels == "" and got[99].score < 0.7
 
 
+def test_notices_survive_any_changed_word_but_the_decisive_one(spark):
+    rows, want = [], {}
+    for label, notice in NOTICES.items():
+        words = notice.split()
+        for i, word in enumerate(words):
+            want[len(rows)] = label, word != DECISIVE.get(label)
+            rows.append((len(rows), " ".join(["Text", *words[:i], "other", *words[i + 1 :], "text"]), "en", "s"))
+    rows.append((len(rows), "Available under the Creative Commons Attribution-ShareAlike License", "en", "s"))
+    want[len(rows) - 1] = "cc-by-sa", True
+    got = {r.doc_id: r.labels.split(",") for r in scan_licenses(documents(spark, rows)).collect()}
+    assert [(rows[i][1], label) for i, (label, found) in want.items() if (label in got[i]) != found] == []
+
+
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
