@@ -25,7 +25,7 @@ from dexlens.schema import PUBLISHED_TYPES
 from dexlens.session import work_dir
 from dexlens.sources import sinks
 from dexlens.sources.csv_lines import load_trades_csv as parse_lines
-from dexlens.sources.tables import read_anchors, read_feed, read_trade_lines, read_trades
+from dexlens.sources.tables import read_anchors, read_feed, read_token_pool_trades, read_trade_lines, read_trades
 from dexlens.functions.sqltext import with_ctes
 from dexlens.functions.timeparts import utc_day
 
@@ -352,7 +352,8 @@ def multi_hop_token_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Token prices in SOL reached through chains of token-to-token pools."""
     from dexlens.operators.multihop import multi_hop_token_prices as walk
 
-    return walk(read_trades(spark, folder), read_anchors(spark, folder))
+    trades = read_trades(spark, folder).unionByName(read_token_pool_trades(spark, folder))
+    return walk(trades, read_anchors(spark, folder))
 
 
 def inverted_quote_markets(spark: SparkSession, folder: str) -> DataFrame:

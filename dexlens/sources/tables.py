@@ -17,6 +17,11 @@ def read_trades(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TRADES_SCHEMA).parquet(table_path(folder, "trades"))
 
 
+def read_token_pool_trades(spark: SparkSession, folder: str) -> DataFrame:
+    """Swaps in pools of two ordinary tokens, apart from those among the trades."""
+    return spark.read.schema(TRADES_SCHEMA).parquet(table_path(folder, "token_pool_trades"))
+
+
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(table_path(folder, "trade_feed"))
 

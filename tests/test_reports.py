@@ -56,3 +56,14 @@ def test_market_state_as_of(spark, sf, as_of):
 def test_freshness_check(spark, request, which, as_of, max_age):
     folder = request.getfixturevalue(which)
     assert_same(R.freshness_check(spark, folder, as_of, max_age), duck(folder), R.freshness_check_sql(as_of, max_age))
+
+
+def test_token_pools_are_priced_to_the_end_of_the_chain(spark, sf):
+    pools = duck(sf).execute(f"""
+        SELECT DISTINCT source_mint, destination_mint FROM (SELECT * FROM trades UNION ALL SELECT * FROM '{sf}/token_pool_trades.parquet')
+        WHERE amount_in > 0 AND amount_out > 0 AND source_mint != '' AND destination_mint != ''""").fetchall()
+    hops = {mint: 0 for (mint,) in duck(sf).execute("SELECT mint FROM anchor_tokens").fetchall()}
+    while new := {b for pair in pools for a, b in (pair, pair[::-1]) if a in hops and b not in hops}:
+        hops |= dict.fromkeys(new, max(hops.values()) + 1)
+    assert max(hops.values()) > 10
+    assert {r.token_mint: r.hops for r in R.multi_hop_token_prices(spark, sf).where("price_sol > 0").collect()} == hops
