@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dexlens.llm import bpe, exact_dedup, language, licenses, line_dedup, lm_scoring, mixing, neighbours, simhash, warc
+from dexlens.llm import bpe, exact_dedup, language, licenses, line_dedup, lm_scoring, minmax_dedup, mixing, neighbours, simhash, warc
 from dexlens.llm.tables import fold_of, read_table
 from dexlens.session import work_dir
 
@@ -61,6 +61,12 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of texts whose two-word shingles overlap by four fifths."""
+    groups = minmax_dedup.near_duplicate_groups(read_table(spark, folder, "documents"), shingle_length=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that stays of its equal texts."""
     found = exact_dedup.deduplicate_files(spark, f"{folder}/documents.parquet", work_dir(spark, "exact_copies"))
