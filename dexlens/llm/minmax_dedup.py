@@ -2,8 +2,9 @@
 
 Each permutation of the shingle hashes gives two signature values, the smallest and the largest, each equal in
 two texts as often as their sets overlap.  Texts that agree on a whole band of values meet in a bucket.  There
-a few leaders are compared with the others first, on the full sets, so that large groups of copies grow
-together without comparing all pairs; whatever is still apart in a bucket is then compared in full.
+one leader is compared with the others first, on the full sets, so that large groups of copies grow together
+without comparing all pairs.  What is still apart in a bucket is compared too, except where the shingles that
+only one text holds rule a link out.
 """
 
 from __future__ import annotations
@@ -25,8 +26,6 @@ FACTORS = np.random.default_rng(1).integers(1, 1 << 63, size=BANDS * ROWS // 2,
 MIX = np.uint64(0xFF51AFD7ED558CCD)
 #: Hashes of distinct words that a task remembers at a time.
 REMEMBERED = 500_000
-#: Pairs per text that a round may compare in full instead of choosing further leaders.
-FULL_ROUND = 4
 
 
 class WordHashes(dict):
@@ -101,62 +100,65 @@ def _similar(pairs: DataFrame, signed: DataFrame, length: int, percent: int) ->
             found.append(100 * common >= percent * (len(one) + len(other) - common))
         return pd.Series(found, dtype=bool)
 
-    sizes = signed.select("row", "size")
-    near = pairs.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b")
-    near = near.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select("a", "b")
     texts = signed.select("row", "text")
-    full = near.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    full = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
     return full.where(alike("text_a", "text_b")).select("a", "b")
 
 
-def _leader_pairs(meetings: DataFrame, leaders: int) -> DataFrame:
-    """Members of each bucket with its leader; buckets share up to ``leaders`` ways of choosing one."""
-    order = F.xxhash64(F.pmod("bucket", F.lit(leaders)), F.lit(leaders))
-    chosen = meetings.groupBy("bucket").agg(F.min(F.col("row").bitwiseXOR(order)).alias("first"))
-    chosen = chosen.select("bucket", F.col("first").bitwiseXOR(order).alias("leader"))
-    roots = meetings.select("bucket", F.col("row").alias("leader"), F.col("root").alias("leader_root"))
-    chosen = chosen.join(roots, ["bucket", "leader"])
-    return meetings.join(chosen, "bucket").where("root != leader_root").select(F.col("leader").alias("a"), F.col("row").alias("b"))
+def _meetings(signed: DataFrame, sets: DataFrame, length: int) -> DataFrame:
+    """Members of the buckets where several sets meet, with their size and how many shingles they may share.
+
+    A shingle that no other of these sets holds is in no overlap.
+    """
+
+    @F.pandas_udf("array<long>")
+    def hashed(texts: pd.Series) -> pd.Series:
+        hashes = WordHashes()
+        return pd.Series([shingle_hashes(t, length, hashes).view(np.int64) for t in texts], dtype=object)
+
+    buckets = sets.select("row", F.explode("bands").alias("bucket"))
+    several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    met = stored(buckets.join(several, "bucket"), "minmax_buckets")
+    texts = signed.select("row", "size", "text").join(met.select("row").distinct(), "row", "left_semi")
+    owners = texts.select("row", F.explode(hashed("text")).alias("shingle")).groupBy("shingle")
+    alone = owners.agg(F.count("*").alias("n"), F.min("row").alias("row")).where("n = 1").groupBy("row").agg(F.count("*").alias("alone"))
+    sizes = signed.select("row", "size").join(alone, "row", "left").select("row", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    return stored(met.join(sizes, "row").withColumn("root", F.col("row")), "minmax_meetings")
 
 
-def _apart(meetings: DataFrame) -> tuple[DataFrame, int]:
-    """Members of buckets outside the bucket's largest component, and how many pairs they are part of."""
+def _pairs(chosen: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a chosen member and another of its bucket that are apart and may overlap enough."""
+    one, other = chosen.alias("one"), meetings.alias("other")
+    common = F.least("one.shared", "other.shared")
+    possible = 100 * common >= percent * (F.col("one.size") + F.col("other.size") - common)
+    met = one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.root") != F.col("other.root")) & possible)
+    return met.select(F.least("one.row", "other.row").alias("a"), F.greatest("one.row", "other.row").alias("b")).distinct()
+
+
+def _leaders(meetings: DataFrame) -> DataFrame:
+    """Of each bucket the member with the least share of shingles of its own, which most others resemble."""
+    order = F.struct((-F.col("shared") / F.col("size")).alias("order"), "row", "root", "size", "shared")
+    return meetings.groupBy("bucket").agg(F.min(order).alias("first")).select("bucket", "first.*")
+
+
+def _outsiders(meetings: DataFrame) -> DataFrame:
+    """Members that do not belong to the largest component of their bucket."""
     parts = meetings.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("largest"), F.sum("n").alias("n"))
-    pairs = largest.agg(F.sum((F.col("n") - F.col("largest.n")) * F.col("n"))).first()[0] or 0
-    others = meetings.join(largest.select("bucket", F.col("largest.root").alias("main")), "bucket").where("root != main")
-    return others.select("bucket", F.col("row").alias("a"), F.col("root").alias("root_a")), pairs
+    largest = parts.groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("largest"))
+    return meetings.join(largest.select("bucket", F.col("largest.root").alias("main")), "bucket").where("root != main")
 
 
 def _links(signed: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFrame:
     """Columns ``node`` and ``root``: linked sets with the smallest row number they reach."""
-    buckets = sets.select("row", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    meetings = stored(buckets.join(shared, "bucket").withColumn("root", F.col("row")), "minmax_buckets")
-    links = compared = roots = None
-    leaders = 1
-    while True:
-        others, left = _apart(meetings)
-        if left == 0:
-            return roots
-        whole = left <= FULL_ROUND * meetings.count() or leaders > 64
-        if whole:
-            met = others.join(meetings, "bucket").where("root != root_a").select("a", F.col("row").alias("b"))
-        else:
-            met = _leader_pairs(meetings, leaders)
-        pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        pairs = stored(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "minmax_pairs")
-        found = stored(_similar(pairs, signed, length, percent), "minmax_links")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        roots = connected_components(links, "a", "b")
-        if whole:
-            return roots
-        named = meetings.drop("root").join(roots.withColumnRenamed("node", "row"), "row", "left")
-        named = named.withColumn("root", F.coalesce("root", "row"))
-        several = named.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        meetings = stored(named.join(several.select("bucket"), "bucket").select("row", "bucket", "root"), "minmax_buckets")
-        leaders *= 4
+    meetings = _meetings(signed, sets, length)
+    first = stored(_pairs(_leaders(meetings), meetings, percent), "minmax_pairs")
+    links = stored(_similar(first, signed, length, percent), "minmax_links")
+    roots = connected_components(links, "a", "b")
+    named = meetings.drop("root").join(roots.withColumnRenamed("node", "row"), "row", "left")
+    named = stored(named.withColumn("root", F.coalesce("root", "row")), "minmax_meetings")
+    rest = _pairs(_outsiders(named), named, percent).join(first, ["a", "b"], "left_anti")
+    more = stored(_similar(rest, signed, length, percent), "minmax_links")
+    return connected_components(links.unionByName(more), "a", "b")
 
 
 def near_duplicate_groups(
@@ -173,14 +175,12 @@ def near_duplicate_groups(
     signed = docs.select(F.col(id_column).alias("id"), text.alias("text"), signature_of(text, shingle_length).alias("sign"))
     signed = stored(signed.select("id", "text", "sign.*", F.monotonically_increasing_id().alias("row")), "minmax_signatures")
     first = stored(signed.where("size > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("id").alias("id")), "minmax_sets")
-    roots = _links(signed, signed.select("row", "bands").join(first.select("row"), "row", "left_semi"), shingle_length, percent)
-    if roots is not None:
-        joined = first.join(roots.withColumnRenamed("node", "row"), "row")
-        lowest = joined.groupBy("root").agg(F.min("id").alias("component_id"))
-        first = first.join(joined.join(lowest, "root").select("row", "component_id"), "row", "left")
-        first = first.select("digest", F.coalesce("component_id", "id").alias("component_id"))
-    else:
-        first = first.select("digest", F.col("id").alias("component_id"))
+    sets = signed.select("row", "bands").join(first.select("row"), "row", "left_semi")
+    roots = _links(signed, sets, shingle_length, percent)
+    joined = first.join(roots.withColumnRenamed("node", "row"), "row")
+    lowest = joined.groupBy("root").agg(F.min("id").alias("component_id"))
+    first = first.join(joined.join(lowest, "root").select("row", "component_id"), "row", "left")
+    first = first.select("digest", F.coalesce("component_id", "id").alias("component_id"))
     return signed.select("id", "size", "digest").join(first, "digest", "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
