@@ -7,12 +7,12 @@ domain go down to 1e-9 SOL, so every division and product here is built from
 operand casts whose result type Spark can hold exactly.  All helpers are plain
 column expressions, so they stay inside whole-stage code generation.
 
-Bounds (beyond them ANSI mode raises rather than returning a wrong value):
+Bounds (beyond them ANSI mode raises rather than returning a wrong value, unless NULL is stated):
   div9        operands fit decimal(20,9)
   div9_wide   the dividend fits decimal(29,9), the divisor decimal(20,9), their quotient decimal(37,9)
   mul9        |x| < 1e17, y fits decimal(20,9)
-  mul_exact   |x| < 1e17, y fits decimal(20,9), |x*y| < 1e19
-  mul_round9  |x| < 1e21, |y| < 1e20, result fits decimal(38,9)
+  mul_exact   |x| < 1e20, y fits decimal(20,9); NULL when the product does not fit decimal(38,18)
+  mul_round9  |x| < 1e18, |y| < 1e20; NULL when the whole part of the result has more than 28 digits
 """
 
 from __future__ import annotations
@@ -106,12 +106,14 @@ def mul_exact(x: Column | str, y: Column | str) -> Column:
     """Exact product of two scale-9 values, as decimal(38,18).
 
     When |x| < 1e11 and |y| < 1e8 (an amount times a SOL rate) one multiply of
-    decimal(20,9) by decimal(17,9) is already exact; otherwise x is split into
-    whole and fractional parts.
+    decimal(20,9) by decimal(17,9) is already exact; up to 1e18 x is split into
+    whole and fractional parts, and beyond that the digits are put together as text.
+    NULL when the product does not fit.
     """
     fast = (as_col(x).cast(dec(20, 9)) * as_col(y).cast(dec(17, 9))).cast(dec(38, 18))
     small = (F.abs(as_col(x)) < F.lit(Decimal("100000000000"))) & (F.abs(as_col(y)) < F.lit(Decimal("100000000")))
-    return F.when(small, fast).otherwise(_mul_exact_split(x, y))
+    usual = (F.abs(as_col(x)) < 1e17) & (F.abs(as_col(x).cast("double") * as_col(y).cast("double")) < 1e18)
+    return F.when(small, fast).when(usual, _mul_exact_split(x, y)).otherwise(_mul_exact_digits(x, y))
 
 
 def _mul_exact_split(x: Column | str, y: Column | str) -> Column:
@@ -124,6 +126,20 @@ def _mul_exact_split(x: Column | str, y: Column | str) -> Column:
     return (p1 + p2).cast(dec(38, 18))
 
 
+def _mul_exact_digits(x: Column | str, y: Column | str) -> Column:
+    """The product's whole part and its 18 decimals as digits, since no sum of decimals has room for both."""
+    x, y = as_col(x), as_col(y)
+    ax, ay = F.abs(x.cast(dec(29, 9))), F.abs(y.cast(dec(20, 9)))
+    xw, xf = F.floor(ax).cast(dec(20, 0)), (ax % ONE()).cast(dec(9, 9))
+    yw, yf = F.floor(ay).cast(dec(11, 0)), (ay % ONE()).cast(dec(9, 9))
+    parts = [(xw * yf).cast(dec(38, 18)), (xf * ay).cast(dec(38, 18))]
+    rest = sum(((p % ONE()).cast(dec(19, 18)) for p in parts[1:]), (parts[0] % ONE()).cast(dec(19, 18)))
+    whole = xw * yw + sum((F.floor(p).cast(dec(20, 0)) for p in parts[1:]), F.floor(parts[0]).cast(dec(20, 0))) + F.floor(rest).cast(dec(2, 0))
+    decimals = F.substring_index((rest % ONE()).cast(dec(19, 18)).cast("string"), ".", -1)
+    sign = F.when((x < 0) != (y < 0), F.lit("-")).otherwise(F.lit(""))
+    return F.concat(sign, whole.cast("string"), F.lit("."), decimals).try_cast(dec(38, 18))
+
+
 def _int(c: Column) -> Column:
     return c.cast(dec(38, 0))
 
@@ -160,7 +176,7 @@ def mul_round9(x: Column | str, y: Column | str) -> Column:
     carry = F.when(er >= HALF_E18(), F.lit(Decimal(1))).otherwise(F.lit(Decimal(0)))
     units = _int(_int(b + cq) + _int(eq + carry))
     uq, ur = _div_pow(units, E9())
-    whole = _int(a + uq).cast(dec(28, 0))
+    whole = _int(a + uq).try_cast(dec(28, 0))
     value = (whole + (ur.cast(dec(9, 0)) * NANO())).cast(dec(38, 9))
     return F.when(sign < 0, -value).otherwise(value)
 

@@ -212,7 +212,7 @@ def spot_price_sanity(trades: DataFrame) -> DataFrame:
     and such a row is flagged from its double-precision product.
     """
     approx = F.col("spot_price_a_in_b").cast("double") * F.col("spot_price_b_in_a").cast("double")
-    product = F.when(F.abs(approx) < 1e18, mul_exact("spot_price_a_in_b", "spot_price_b_in_a"))
+    product = mul_exact("spot_price_a_in_b", "spot_price_b_in_a")
     with_product = trades.select(
         "signature", "slot", "transaction_index", "instruction_index", "market",
         "spot_price_a_in_b", "spot_price_b_in_a", product.cast(dec(38, 18)).alias("product"), approx.alias("_approx"),

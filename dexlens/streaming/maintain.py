@@ -163,6 +163,28 @@ class StateStore:
             raise ValueError(f"no {kind} state stored under {self.root}")
         return MERGE[kind](reduce(lambda a, b: a.unionByName(b), pieces))
 
+    def read_state_as_of(self, spark: SparkSession, kind: str, as_of: str) -> DataFrame:
+        """The state as known at a time of arrival (UTC): deliveries that arrived later are left out.
+
+        It starts from the newest snapshot that took nothing else, or from the partials alone.
+        """
+        ledger = self.ledger(spark)
+        first = ledger.groupBy("batch_id").agg(F.min("arrived_at").alias("arrived_at"))
+        known = first.where(F.col("arrived_at") <= F.to_timestamp(F.lit(as_of + "Z")))
+        pieces, after = [], -(2**62)
+        for k in reversed(self.snapshot_ids(spark, kind)):
+            taken = self._taken_path(kind, k)
+            if not self.exists(spark, taken) or spark.read.parquet(taken).join(known, ["batch_id", "arrived_at"], "left_anti").isEmpty():
+                pieces.append(spark.read.parquet(os.path.join(self.snapshot_root(kind), f"snapshot={k}")))
+                after = spark.read.parquet(os.path.join(self.snapshot_root(kind), "_meta", f"snapshot={k}")).first().last_epoch
+                break
+        if self.exists(spark, self.part_path(kind)):
+            parts = spark.read.parquet(self.part_path(kind)).where(F.col("epoch") > after)
+            committed = ledger.join(known, ["batch_id", "arrived_at"], "left_semi")
+            parts = parts.join(committed, ["batch_id", "arrived_at", "epoch"], "left_semi")
+            pieces.append(parts.drop("batch_id", "arrived_at", "epoch"))
+        return MERGE[kind](reduce(lambda a, b: a.unionByName(b), pieces))
+
     def bind_checkpoint(self, spark: SparkSession, checkpoint: str) -> None:
         """Record the stream checkpoint feeding this store, or check that it is the recorded one."""
         marker = os.path.join(self.root, "stream_checkpoint")
