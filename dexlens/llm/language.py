@@ -8,18 +8,18 @@ the fitted model folds into one matrix, and a batch of texts is scored by one ma
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 BATCH = 256
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 #: Codes of one-, two- and three-byte n-grams lie behind one another.
 OFFSETS = (0, 1 << 8, (1 << 8) + (1 << 16))
 CODES = OFFSETS[2] + (1 << 24)

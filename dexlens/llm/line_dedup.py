@@ -10,7 +10,7 @@ from dexlens.llm.tables import stored
 
 def _digest(line: Column) -> Column:
     """The strong digest of a line without outer white space; null for a blank line."""
-    bare = F.regexp_replace(line, r"^\s+|\s+$", "")
+    bare = F.trim(line, F.lit(" \t\n\x0b\f\r"))
     return F.when(bare != "", F.unhex(F.sha2(bare, 256)))
 
 

@@ -21,6 +21,13 @@ def test_held_out_texts_are_recognised(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_signs_are_no_letters(spark):
+    rng = random.Random(12)
+    model = fit_language_model(documents(spark, [(i, prose(rng, "en", 20), "en", "s") for i in range(20)]))
+    docs = documents(spark, [(1, "² ½ ① Ⅷ 12", None, None), (2, "ª", None, None), (2, "ª", None, None)])
+    assert sorted((r.doc_id, r.lang_pred) for r in label_languages(docs, model).collect()) == [(1, "und"), (2, "en"), (2, "en")]
+
+
 def test_no_labels_and_no_rows(spark):
     docs = documents(spark, [(1, "some words", None, None), (2, None, "en", None)])
     model = fit_language_model(docs)

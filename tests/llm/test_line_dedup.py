@@ -1,6 +1,7 @@
 """Boilerplate lines against plain counting."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
 from corpus_pipeline import drop_site_boilerplate, keep_one_near_duplicate
@@ -59,3 +60,11 @@ def test_one_copy_of_a_frequent_text_survives_the_corpus_stages(spark):
     texts = {r.doc_id: r.text for r in docs.collect()}
     assert all(texts[i] == text.removeprefix("Menu\n") for i, text, *_ in rows)
     assert [r.text for r in keep_one_near_duplicate(spark, docs, "").collect()].count(copied) == 1
+
+
+def test_very_long_blank_runs_end_within_seconds(spark):
+    started = time.time()
+    line = "menu" + " " * 1_000_000 + "home"
+    docs = documents(spark, [(i, f"  {line}\t\nown {i}", "en", "s") for i in range(8)])
+    assert {r.text for r in drop_boilerplate_lines(docs).collect()} == {f"own {i}" for i in range(8)}
+    assert time.time() - started < 60
