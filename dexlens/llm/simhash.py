@@ -100,5 +100,6 @@ def simhash_groups(
 def keep_one_per_group(docs: DataFrame, shingle_length: int = 3, max_bits: int = 3) -> DataFrame:
     """The documents whose ``doc_id`` names their group; of rows repeating that id one stays."""
     groups = simhash_groups(docs, shingle_length, max_bits)
-    kept = groups.select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    kept = groups.select(F.struct(F.col("component_id").alias("doc_id")).alias("_kept")).distinct()
+    named = docs.withColumn("_kept", F.struct("doc_id")).join(kept, "_kept", "left_semi")
+    return named.dropDuplicates(["_kept"]).drop("_kept")
