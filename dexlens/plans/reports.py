@@ -188,8 +188,9 @@ def layer_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Declared column types of staging and the marts; fails if a produced type drifts."""
-    return Q.column_types(_published(spark, folder), PUBLISHED_TYPES, spark)
+    """Column types of staging and the marts as their written files hold them; fails if one drifts from its declaration."""
+    written = {name: _store(spark, df, name) for name, df in _published(spark, folder).items()}
+    return Q.column_types(written, PUBLISHED_TYPES, spark)
 
 
 # -------------------------------------------------------------------- publishing
