@@ -11,12 +11,14 @@ from dexlens.functions.sqltext import with_ctes
 from dexlens.operators import answers as A
 from dexlens.operators import endpoints as E
 from dexlens.operators import marts as M
+from dexlens.operators import pages
 from dexlens.operators import state as S
-from dexlens.operators.corrected import normalize
+from dexlens.operators.corrected import current_token_prices, normalize, oriented_market_prices
 from dexlens.operators.lots import fifo_gains
 from dexlens.operators.portfolio import daily_portfolio_value as value_by_day
 from dexlens.operators.staging import stage_trades, staged_sql
 from dexlens.plans import jobs as J
+from dexlens.plans.reports import CURRENT_CTE
 from dexlens.plans.streams import ONCE_COUNTED_FEED_SQL, FeedRun
 from dexlens.session import work_dir
 from dexlens.sources.tables import read_anchors, read_feed, read_trades
@@ -64,6 +66,28 @@ def trader_summary_lookup(spark: SparkSession, folder: str, trader: str | None =
     return E.trader_summary_lookup(J.staged(spark, folder), trader)
 
 
+def token_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """The token list: each token's current price, its change over a day, and the day's volume, swaps and traders."""
+    staged = J.staged(spark, folder)
+    normalized = normalize(staged, read_anchors(spark, folder))
+    return pages.token_overview(staged, normalized, current_token_prices(oriented_market_prices(normalized)))
+
+
+def wallet_page(spark: SparkSession, folder: str, trader: str | None = None) -> DataFrame:
+    """One trader's positions with profit, current price and value; without a name, those of the busiest trader.
+
+    Both marts are built and stored first; the page is answered from them.
+    """
+    root = work_dir(spark, "wallet_pages")
+    state = J.token_state_table(spark, folder, os.path.join(root, "token_state"))
+    positions = J.trader_state_table(spark, folder, os.path.join(root, "trader_state"))
+    pages.store_wallet_pages(M.trader_pnl(positions, state), M.token_prices(state), root)
+    if trader is None:
+        busiest = read_trades(spark, folder).groupBy("trader").count().agg(F.max(F.struct("count", "trader"))["trader"])
+        trader = busiest.first()[0]
+    return pages.wallet_page(spark, root, trader)
+
+
 class QuoteBook:
     """Stored market state and quotes, brought up to date from newly arrived swaps."""
 
@@ -129,6 +153,9 @@ TRADER_SUMMARY_LOOKUP_SQL = with_ctes(
 FROM staged WHERE trader = (SELECT max(trader) FROM trades)""",
 )
 
+TOKEN_OVERVIEW_SQL = with_ctes(CURRENT_CTE, pages.TOKEN_OVERVIEW_SQL)
+WALLET_PAGE_SQL = with_ctes(f"{J.TRADER_PNL_CTE}, token_prices AS ({M.TOKEN_PRICES_SQL})", pages.WALLET_PAGE_SQL)
+
 MARKET_STATE_AS_OF_STREAM_SQL = with_ctes(
     f"feed_rows AS ({ONCE_COUNTED_FEED_SQL} AND arrived_at <= TIMESTAMPTZ '2025-09-30 12:00:00+00'), "
     f"all_rows AS (SELECT * FROM trades UNION ALL SELECT * FROM feed_rows), staged AS ({staged_sql('all_rows')})",
