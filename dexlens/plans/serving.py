@@ -14,11 +14,12 @@ from dexlens.operators import marts as M
 from dexlens.operators import pages
 from dexlens.operators import state as S
 from dexlens.operators.corrected import current_token_prices, normalize, oriented_market_prices
+from dexlens.operators.execution import BEST_EXECUTION_SQL, best_execution
 from dexlens.operators.lots import fifo_gains
 from dexlens.operators.portfolio import daily_portfolio_value as value_by_day
 from dexlens.operators.staging import stage_trades, staged_sql
 from dexlens.plans import jobs as J
-from dexlens.plans.reports import CURRENT_CTE
+from dexlens.plans.reports import CURRENT_CTE, NORMALIZED_CTE
 from dexlens.plans.streams import ONCE_COUNTED_FEED_SQL, FeedRun
 from dexlens.session import work_dir
 from dexlens.sources.tables import read_anchors, read_feed, read_trades
@@ -33,6 +34,11 @@ def fifo_gains_report(spark: SparkSession, folder: str) -> DataFrame:
     return fifo_gains(normalize(J.staged(spark, folder), read_anchors(spark, folder)))
 
 
+def best_execution_check(spark: SparkSession, folder: str, max_age_seconds: int = 3600) -> DataFrame:
+    """Swaps that another market of their token would have filled at a better price, and the SOL lost by it."""
+    return best_execution(normalize(J.staged(spark, folder), read_anchors(spark, folder)), max_age_seconds)
+
+
 def daily_portfolio_value(spark: SparkSession, folder: str) -> DataFrame:
     """Per trader and day, the value of the tokens held and the net SOL earned so far."""
     return value_by_day(normalize(J.staged(spark, folder), read_anchors(spark, folder)))
@@ -153,6 +159,7 @@ TRADER_SUMMARY_LOOKUP_SQL = with_ctes(
 FROM staged WHERE trader = (SELECT max(trader) FROM trades)""",
 )
 
+BEST_EXECUTION_CHECK_SQL = with_ctes(NORMALIZED_CTE, BEST_EXECUTION_SQL)
 TOKEN_OVERVIEW_SQL = with_ctes(CURRENT_CTE, pages.TOKEN_OVERVIEW_SQL)
 WALLET_PAGE_SQL = with_ctes(f"{J.TRADER_PNL_CTE}, token_prices AS ({M.TOKEN_PRICES_SQL})", pages.WALLET_PAGE_SQL)
 
