@@ -19,8 +19,8 @@ from dexlens.operators import state as S
 from dexlens.operators.staging import stage_trades, staged_sql
 from dexlens.session import work_dir
 from dexlens.sources.tables import read_anchors, read_feed, read_trades
-from dexlens.streaming.feed import land_deliveries, once_counted_trades
-from dexlens.streaming.maintain import StateStore, backfill, rollup, run_feed
+from dexlens.streaming.feed import land_batches, land_deliveries, once_counted_trades
+from dexlens.streaming.maintain import StateReader, StateStore, backfill, rollup, run_feed
 
 CHUNKS = 4
 
@@ -115,6 +115,27 @@ def state_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return S.market_state_view(snapshot)
 
 
+def state_cleanup(spark: SparkSession, folder: str, reader_batch: int = 4800) -> DataFrame:
+    """Trader state while batches arrive in order, are rolled up and cleaned away, as two readers see it.
+
+    ``early`` opens the state once the batches up to ``reader_batch`` are in, ``late`` at the end.  Both fetch their
+    rows after the last removal.
+    """
+    run = FeedRun(spark, folder, "state_cleanup")
+    cuts = run.feed.approxQuantile("batch_id", [i / CHUNKS for i in range(1, CHUNKS)], 0.001)
+    readers, after = {}, None
+    for last in [*sorted({int(c) for c in cuts} | {reader_batch}), None]:
+        land_batches(run.feed, run.landing, after, last)
+        run.run(("trader",))
+        if last in (reader_batch, None):
+            readers["late" if last is None else "early"] = StateReader(spark, run.store, "trader").rows
+        rollup(spark, run.store, "trader")
+        run.store.clean(spark)
+        after = last
+    early, late = (S.trader_state_view(readers[r]).select(F.lit(r).alias("reader"), "*") for r in ("early", "late"))
+    return early.unionByName(late)
+
+
 def stream_restart_recovery(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the stream after the first half of the feed, restart from its checkpoint, then publish prices."""
     run = FeedRun(spark, folder, "stream_restart_recovery")
@@ -191,3 +212,8 @@ STREAM_RESTART_RECOVERY_ORACLE = with_ctes(f"{ALL_STAGED_CTE}, market_state AS (
 BACKFILL_STATE_ORACLE = MERGE_TRADER_STATE_ORACLE
 STATE_ROLLUP_ORACLE = MERGE_MARKET_STATE_ORACLE
 LATE_TRADE_MERGE_ORACLE = MERGE_TOKEN_STATE_ORACLE
+STATE_CLEANUP_SQL = (
+    f"WITH feed_rows AS ({ONCE_COUNTED_FEED_SQL}), early_rows AS ({ONCE_COUNTED_FEED_SQL} AND batch_id <= 4800) "
+    f"SELECT 'early' AS reader, * FROM (WITH staged AS ({staged_sql('early_rows')}) {S.TRADER_STATE_SQL}) "
+    f"UNION ALL SELECT 'late', * FROM (WITH staged AS ({staged_sql('feed_rows')}) {S.TRADER_STATE_SQL})"
+)

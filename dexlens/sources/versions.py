@@ -6,7 +6,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -87,6 +87,16 @@ class TradeHistory:
         table = self.spark.read.schema(schema).option("basePath", self.data).parquet(*paths)
         return table.select(*TRADE_NAMES, "block_date")
 
+    def withdraw(self, condition: Column) -> None:
+        """Take out the trades for which a condition holds; it must not be null for any.  Other dates keep their files."""
+        changed = {r.block_date for r in self.read().where(condition).select("block_date").distinct().collect()}
+        if changed:
+            kept = self.read(changed).where(~condition)
+            left = {r.block_date for r in kept.select("block_date").distinct().collect()}
+            folder = self._write(kept.select(*TRADE_NAMES))
+            dates = {d: f for d, f in self.dates().items() if d not in changed} | dict.fromkeys(left, folder)
+            self._publish(dates, self.contents.read().where("batch_id is not null"))
+
     def merge(self, feed: DataFrame) -> DataFrame:
         """Add the batches that are not in yet, in their earliest delivery; per date the rows before, added and after."""
         before = self.read().groupBy("block_date").agg(F.count("*").alias("rows_before"))

@@ -67,6 +67,13 @@ def land_deliveries(feed: DataFrame, landing: str, chunks: int = 4, first: int =
     return count
 
 
+def land_batches(feed: DataFrame, landing: str, after: int | None, last: int | None) -> None:
+    """Write the batches numbered above ``after`` up to ``last`` into a landing folder, with all their deliveries; None is no bound."""
+    low = F.lit(True) if after is None else F.col("batch_id") > after
+    high = F.lit(True) if last is None else F.col("batch_id") <= last
+    feed.where(low & high).write.parquet(os.path.join(landing, f"upto={'end' if last is None else last}"))
+
+
 def read_feed_stream(spark, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """The landing folder as a streaming DataFrame with the declared feed schema.
 
