@@ -8,6 +8,7 @@ groups of their own, so the chance that a word is complete is the chance of thos
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from math import sqrt
 
@@ -84,16 +85,23 @@ def loss_and_gradients(w: dict[str, np.ndarray], given: np.ndarray, wanted: np.n
     h = (x + shares @ v).reshape(-1, WIDTH)
     row, (group, member) = np.arange(wanted.size), np.divmod(wanted.ravel(), MEMBERS)
     groups = softmax(h @ w["group"] + w["group_bias"])
-    scores = (h @ w["member"] + w["member_bias"]).reshape(-1, GROUPS, MEMBERS)
-    members = softmax(scores[row, group])
-    loss = -(np.log(groups[row, group] + 1e-12) + np.log(members[row, member] + 1e-12)).mean()
+    log_members, d_members = np.empty(wanted.size, dtype=h.dtype), np.empty_like(h)
+    d_member, d_member_bias = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
+    for g in range(GROUPS):
+        # Only the classes of the wanted group play a part.
+        at, own = np.flatnonzero(group == g), slice(g * MEMBERS, (g + 1) * MEMBERS)
+        if len(at):
+            given_h, place = h[at], (np.arange(len(at)), member[at])
+            members = softmax(given_h @ w["member"][:, own] + w["member_bias"][own])
+            log_members[at] = np.log(members[place] + 1e-12)
+            members[place] -= 1
+            members /= wanted.size
+            d_members[at] = members @ w["member"][:, own].T
+            d_member[:, own], d_member_bias[own] = given_h.T @ members, members.sum(axis=0)
+    loss = -(np.log(groups[row, group] + 1e-12) + log_members).mean()
     groups[row, group] -= 1
-    members[row, member] -= 1
     groups /= wanted.size
-    scores[:] = 0
-    scores[row, group] = members / wanted.size
-    scores = scores.reshape(-1, CLASSES)
-    d_h = (groups @ w["group"].T + scores @ w["member"].T).reshape(x.shape)
+    d_h = (groups @ w["group"].T + d_members).reshape(x.shape)
     d_shares = d_h @ v.transpose(0, 2, 1)
     d_scores = shares * (d_shares - (d_shares * shares).sum(axis=-1, keepdims=True)) / sqrt(WIDTH)
     d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, shares.transpose(0, 2, 1) @ d_h
@@ -109,21 +117,32 @@ def loss_and_gradients(w: dict[str, np.ndarray], given: np.ndarray, wanted: np.n
         "value": flat @ d_v.reshape(-1, WIDTH),
         "group": h.T @ groups,
         "group_bias": groups.sum(axis=0),
-        "member": h.T @ scores,
-        "member_bias": scores.sum(axis=0),
+        "member": d_member,
+        "member_bias": d_member_bias,
     }
 
 
+def shuffled_batches(count: int, batch: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    """Endless batches of row numbers; every row comes once before any comes again."""
+    left = np.empty(0, dtype=np.int64)
+    while True:
+        while len(left) < batch:
+            left = np.concatenate([left, rng.permutation(count)])
+        yield left[:batch]
+        left = left[batch:]
+
+
 def train(model: Attention, windows: np.ndarray, steps: int = 1_200, batch: int = 128, rate: float = 0.01) -> Attention:
     """A model fitted further by Adam on rows of ``WINDOW`` + 1 ids.
 
-    A step changes the vectors of the ids it read only.  Without windows nothing changes.
+    The rows take turns, so that enough steps read each of them.  A step changes the vectors of the ids it
+    read only.  Without windows nothing changes.
     """
     w = {k: v.copy() for k, v in model.weights.items()}
-    rng = np.random.default_rng(0)
+    batches = shuffled_batches(len(windows), batch, np.random.default_rng(0))
     mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for step in range(1, steps + 1 if len(windows) else 1):
-        rows = windows[rng.integers(len(windows), size=batch)]
+        rows = windows[next(batches)]
         used, given = np.unique(rows[:, :-1], return_inverse=True)
         seen = w | {"ids": w["ids"][used]}
         _, gradients = loss_and_gradients(seen, given.reshape(batch, WINDOW), model.classes[rows[:, 1:]])

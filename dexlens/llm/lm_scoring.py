@@ -2,8 +2,8 @@
 
 Texts are sequences of words (runs without ASCII white space, A-Z in lower case) and an end.  The
 counts cover every training text.  The attention model reads the words' subword ids.  It starts from
-weights fitted on a bounded sample; then every part of the corpus goes on with windows of its own
-texts, and the parts' weights are averaged.  The model's probability of a word is the mean of what
+weights fitted on a bounded sample; then every part of the corpus goes on with its own texts, each of
+them from start to end, and the parts' weights are averaged.  The model's probability of a word is the mean of what
 attention and counts give it, so that it knows the words of the whole corpus too.  Attention gives a
 word the chance of its ids and of its ending there, so all words and the end share a probability of 1.
 """
@@ -34,8 +34,6 @@ CHUNK_TEXTS = 60_000
 #: What the first weights are fitted on: so many texts at most, and so many windows of each.
 SAMPLE_TEXTS = 4_000
 SAMPLE_WINDOWS = 16
-#: Afterwards every training text gives a window at its start and one more after each so many words.
-WORDS_PER_WINDOW = 1_000
 #: Windows that a task holds at a time while it goes on fitting.
 HELD_WINDOWS = 50_000
 SMOOTHING = 0.1
@@ -155,15 +153,19 @@ def fit_in_task(spark: SparkSession, model: Attention, windows: np.ndarray) -> A
     return pickle.loads(spark.range(1, numPartitions=1).mapInPandas(fit, "model binary").first()[0])
 
 
-def text_windows(words: list[bytes], ids: WordIds, end: int) -> Iterator[np.ndarray]:
-    """Rows of ``WINDOW`` + 1 ids from the start of a text and after every ``WORDS_PER_WINDOW`` words."""
-    for start in range(0, len(words) or 1, WORDS_PER_WINDOW):
-        before = [end] if start == 0 else ids[words[start - 1]][-1:]
-        yield np.concatenate([before, *(ids[w] for w in words[start : start + WINDOW]), np.full(WINDOW, end)])[: WINDOW + 1]
+def text_windows(words: list[bytes], ids: WordIds, end: int) -> np.ndarray:
+    """Rows of ``WINDOW`` + 1 ids in which every id of the text, and its end, follows others at least once.
+
+    The last row reaches back into the one before; only texts shorter than a row are filled up with ends.
+    """
+    text = np.concatenate([[end], *(ids[w] for w in words), [end]]).astype(np.int32)
+    text = np.append(text, np.full(max(0, WINDOW + 1 - len(text)), end, dtype=np.int32))
+    starts = np.minimum(np.arange(0, len(text) - 1, WINDOW), len(text) - WINDOW - 1)
+    return text[starts[:, None] + np.arange(WINDOW + 1)]
 
 
 def fit_everywhere(texts: DataFrame, model: Attention, ranks: dict[bytes, int]) -> Attention:
-    """Go on fitting in every task with windows of its own texts, and average the changes.
+    """Go on fitting in every task with the whole of its own texts, and average the changes.
 
     A row of weights changes by the mean over tasks, each counted by how often it used the row: an id's
     vector by the places where the task read the id, all others by the task's windows.  Spark adds the
@@ -174,13 +176,13 @@ def fit_everywhere(texts: DataFrame, model: Attention, ranks: dict[bytes, int])
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, ranks = shared.value
-        ids, held = WordIds(ranks), []
+        ids, held, count = WordIds(ranks), [], 0
         old = as_rows(model.weights)
 
         def changes() -> pd.DataFrame:
-            windows = np.array(held)
-            new = as_rows(train(model, windows, steps=-(-len(held) // 128), rate=0.002).weights)
-            used = np.full(len(old), len(held))
+            windows = np.concatenate(held)
+            new = as_rows(train(model, windows, steps=-(-len(windows) // 128), rate=0.002).weights)
+            used = np.full(len(old), len(windows))
             used[: len(model.classes)] = np.bincount(windows[:, :-1].ravel(), minlength=len(model.classes))
             rows = np.flatnonzero(used)
             change = (new[rows] - old[rows]) * used[rows, None]
@@ -188,10 +190,13 @@ def fit_everywhere(texts: DataFrame, model: Attention, ranks: dict[bytes, int])
 
         for batch in batches:
             for text in batch["text"]:
-                held += text_windows(words_of(text), ids, model.end)
-                if len(held) >= HELD_WINDOWS:
-                    yield changes()
-                    held.clear()
+                windows = text_windows(words_of(text), ids, model.end)
+                for start in range(0, len(windows), HELD_WINDOWS):
+                    held.append(windows[start : start + HELD_WINDOWS])
+                    count += len(held[-1])
+                    if count >= HELD_WINDOWS:
+                        yield changes()
+                        held, count = [], 0
         if held:
             yield changes()
 

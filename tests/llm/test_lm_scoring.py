@@ -139,6 +139,22 @@ def test_words_and_the_end_share_one():
 
 def test_windows_grow_with_the_texts(ranks):
     ids = WordIds(ranks)
-    found = [len(list(text_windows([b"word"] * n, ids, 7))) for n in (0, 1, 1000, 1001, 5000)]
-    assert found == [1, 1, 1, 2, 5]
+    found = [len(list(text_windows([b"word"] * n, ids, 7))) for n in (0, 1, 1000, 1023, 1024, 5000)]
+    assert found == [1, 1, 32, 32, 33, 157]
     assert all(len(w) == M.WINDOW + 1 for w in text_windows([b"word"] * 1500, ids, 7))
+
+
+def test_training_reads_every_id_of_a_text(ranks):
+    ids, end = WordIds(ranks), max(ranks.values()) + 1
+    for n in (0, 1, 30, 31, 32, 33, 2500):
+        words = [f"w{i}".encode() for i in range(n)]
+        text = [end, *itertools.chain.from_iterable(ids[w].tolist() for w in words), end]
+        windows = text_windows(words, ids, end).tolist()
+        followed = {pair for w in windows for pair in itertools.pairwise(w)}
+        assert followed >= set(itertools.pairwise(text))
+
+
+def test_all_rows_come_once_before_any_comes_again():
+    batches = M.shuffled_batches(300, 128, np.random.default_rng(0))
+    first = np.concatenate([next(batches) for _ in range(3)])
+    assert len(set(first[:300].tolist())) == 300
