@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dexlens.functions.decimals import dec
 from dexlens.functions.ordering import CHAIN_ORDER
-from dexlens.operators.chunked import cut_into_ranges, with_running
+from dexlens.operators.chunked import WHOLE_ROWS, by_size_of_key, cut_into_ranges, with_running
 
 POSITION = ["trader", "token_mint"]
 AMOUNT = dec(36, 9)
@@ -27,14 +27,15 @@ def token_swaps(normalized: DataFrame) -> DataFrame:
     return named.withColumnRenamed("other_mint", "token_mint")
 
 
-def _on_the_line(swaps: DataFrame, ranges: int | None) -> DataFrame:
+def _on_the_line(swaps: DataFrame, cut: bool, ranges: int | None) -> DataFrame:
     """Each swap with ``low`` and ``high``, its stretch of the position's line, and ``excess``, sold beyond holdings.
 
     The least balance so far, taken before each swap, is what the position has sold without holding it.
     """
     buy, amount, zero = F.col("trade_direction") == "buy", F.col("token_amount").cast(AMOUNT), F.lit(Decimal(0)).cast(AMOUNT)
     order = [*CHAIN_ORDER, "market", "trade_direction", "volume_sol"]
-    rows = cut_into_ranges(swaps.select(*POSITION, *order, "token_amount"), POSITION, order, ranges)
+    rows = swaps.select(*POSITION, *order, "token_amount")
+    rows = cut_into_ranges(rows, POSITION, order, ranges) if cut else rows.withColumn("_row", F.monotonically_increasing_id())
     sums = {"bought": ("sum", F.when(buy, amount).otherwise(zero)), "sold": ("sum", F.when(buy, zero).otherwise(amount))}
     rows = with_running(rows, POSITION, order, sums)
     bought, sold = (F.when(is_side, F.col(c).cast(AMOUNT) - amount).otherwise(F.col(c)).cast(AMOUNT) for c, is_side in (("bought", buy), ("sold", ~buy)))
@@ -46,39 +47,43 @@ def _on_the_line(swaps: DataFrame, ranges: int | None) -> DataFrame:
     return rows.withColumns({"low": low, "high": (low + used).cast(AMOUNT), "excess": (amount - used).cast(AMOUNT)})
 
 
-def fifo_gains(normalized: DataFrame, ranges: int | None = None) -> DataFrame:
-    """One row per sale and purchase it draws on, with quantity, cost, proceeds and gain in SOL.
-
-    What a sale exceeds all earlier purchases by is one more row without a purchase, cost or gain.  The
-    quantities of a sale add up to its amount.  Repeated swaps count each.
-    """
+def _matches(swaps: DataFrame, cut: bool, ranges: int | None) -> DataFrame:
+    """Per sale and purchase it draws on both swaps and the ``quantity``; without a purchase, what the sale exceeds them by."""
     buy = F.col("trade_direction") == "buy"
-    lines = _on_the_line(token_swaps(normalized), ranges)
     swap = F.struct("low", "high", "signature", F.col("block_timestamp").alias("at"), "volume_sol", "token_amount")
-    points = lines.where("high > low").select(*POSITION, "low", "signature", F.when(buy, swap).alias("buy"), F.when(~buy, swap).alias("sell"))
-    points = cut_into_ranges(points, POSITION, ["low"], ranges)
+    lines = _on_the_line(swaps, cut, ranges).withColumn("swap", swap)
+    laid = F.col("high") > F.col("low")
+    points = lines.select(*POSITION, "_row", "low", F.when(buy & laid, F.col("swap")).alias("buy"), F.when(~buy & laid, F.col("swap")).alias("sell"), F.when(F.col("excess") > 0, F.struct("swap", "excess")).alias("beyond"))
+    if cut:
+        points = cut_into_ranges(points.drop("_row"), POSITION, ["low"], ranges)
     met = with_running(points, POSITION, ["low"], {"last_buy": ("max", F.col("buy")), "last_sell": ("max", F.col("sell"))})
     overlap = F.least("last_buy.high", "last_sell.high") - F.greatest("last_buy.low", "last_sell.low")
-    matched = met.where(F.col("last_buy").isNotNull() & F.col("last_sell").isNotNull() & (overlap > 0))
+    both = F.col("last_buy").isNotNull() & F.col("last_sell").isNotNull() & (overlap > 0) & (F.col("buy").isNotNull() | F.col("sell").isNotNull())
+    match = lambda sell, bought, quantity: F.struct(sell.alias("sell"), bought.alias("buy"), quantity.cast(dec(38, 9)).alias("quantity"))
+    found = F.array(
+        F.when(both, match(F.col("last_sell"), F.col("last_buy"), overlap)),
+        F.when(F.col("beyond").isNotNull(), match(F.col("beyond.swap"), F.lit(None).cast(met.schema["last_buy"].dataType), F.col("beyond.excess"))),
+    )
+    return met.select(*POSITION, F.explode(F.filter(found, lambda m: m.isNotNull())).alias("m")).select(*POSITION, "m.*")
+
+
+def fifo_gains(normalized: DataFrame, ranges: int | None = None, whole_rows: int = WHOLE_ROWS) -> DataFrame:
+    """One row per sale and purchase it draws on, with quantity, cost, proceeds and gain in SOL.
+
+    What a sale exceeds all earlier purchases by is one more row without a purchase, cost or gain.  The
+    quantities of a sale add up to its amount.  Repeated swaps count each.  Positions of over ``whole_rows`` swaps
+    are cut into ranges, or all of them into so many ``ranges`` as given.
+    """
+    swaps = token_swaps(normalized)
+    matched = _matches(swaps, True, ranges) if ranges else by_size_of_key(swaps, POSITION, lambda rows, cut: _matches(rows, cut, None), whole_rows)
     share = lambda side: F.col(f"{side}.volume_sol").cast("double") * F.col("quantity").cast("double") / F.col(f"{side}.token_amount").cast("double")
-    matched = matched.withColumn("quantity", overlap.cast(dec(38, 9))).select(
+    return matched.select(
         *POSITION,
-        F.col("last_sell.signature").alias("sell_signature"),
-        F.col("last_sell.at").alias("sold_at"),
-        F.col("last_buy.signature").alias("buy_signature"),
-        F.col("last_buy.at").alias("bought_at"),
+        F.col("sell.signature").alias("sell_signature"),
+        F.col("sell.at").alias("sold_at"),
+        F.col("buy.signature").alias("buy_signature"),
+        F.col("buy.at").alias("bought_at"),
         "quantity",
-        share("last_buy").alias("cost_sol"),
-        share("last_sell").alias("proceeds_sol"),
-    )
-    unmatched = lines.where("excess > 0").select(
-        *POSITION,
-        F.col("signature").alias("sell_signature"),
-        F.col("block_timestamp").alias("sold_at"),
-        F.lit(None).cast("string").alias("buy_signature"),
-        F.lit(None).cast("timestamp").alias("bought_at"),
-        F.col("excess").cast(dec(38, 9)).alias("quantity"),
-        F.lit(None).cast("double").alias("cost_sol"),
-        (F.col("volume_sol").cast("double") * F.col("excess").cast("double") / F.col("token_amount").cast("double")).alias("proceeds_sol"),
-    )
-    return matched.unionByName(unmatched).withColumn("gain_sol", F.col("proceeds_sol") - F.col("cost_sol"))
+        share("buy").alias("cost_sol"),
+        share("sell").alias("proceeds_sol"),
+    ).withColumn("gain_sol", F.col("proceeds_sol") - F.col("cost_sol"))

@@ -73,6 +73,19 @@ def test_sales_use_up_purchases_oldest_first(spark, ranges):
     assert len(expected) > 300 and rounded(got) == rounded(expected)
 
 
+@pytest.mark.parametrize("whole_rows", [0, 60, 10_000])
+def test_large_and_small_positions_agree(spark, whole_rows):
+    rows = swaps(random.Random(5), 600)
+    got = [tuple(r) for r in fifo_gains(spark.createDataFrame(rows, SWAPS), whole_rows=whole_rows).collect()]
+    assert rounded(got) == rounded(slow_gains(rows))
+
+
+def test_small_positions_are_shuffled_once(spark):
+    gains = fifo_gains(spark.createDataFrame(swaps(random.Random(6), 100), SWAPS))
+    plan = gains._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
 def test_no_swaps_no_gains(spark):
     assert fifo_gains(spark.createDataFrame([], SWAPS)).count() == 0
 
