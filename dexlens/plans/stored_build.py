@@ -31,10 +31,23 @@ VIEW = {"market": S.market_state_view, "token": S.token_state_view, "trader": S.
 NEWEST = {"staged_trades": "block_timestamp", "trader_state": "last_trade", "trader_pnl": "last_trade"}
 
 
-def touched_by(swaps: DataFrame, kind: str) -> tuple[DataFrame, Column]:
-    """The keys of a state that staged swaps touch, and the condition to join them on, missing keys included."""
-    keys = BUILD[kind](swaps).select(*[F.col(k).alias(f"_{k}") for k in KEYS[kind]])
-    return keys, reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEYS[kind]])
+#: Keys are withdrawn by groups of equal hash; their number bounds what is sent to every task.
+KEY_GROUPS = 1 << 22
+
+
+def key_group(kind: str) -> Column:
+    """The group of a state's key, from the columns of the state or of named swaps."""
+    return F.pmod(F.xxhash64(*KEYS[kind]), F.lit(KEY_GROUPS))
+
+
+def mended(kind: str, state: DataFrame, gone: DataFrame, remaining: DataFrame) -> DataFrame:
+    """A state without the swaps that are ``gone``: keys in a group with one of theirs are built anew from the remaining swaps.
+
+    Building an untouched key anew leaves it as it is.  So neither swaps nor states are shuffled to find the touched keys.
+    """
+    gone, remaining = (t.withColumn("token_mint", F.col("other_mint")) for t in (gone, remaining))
+    touched, same = F.broadcast(gone.select(key_group(kind).alias("_group")).distinct()), key_group(kind) == F.col("_group")
+    return state.join(touched, same, "left_anti").unionByName(BUILD[kind](remaining.join(touched, same, "left_semi")))
 
 
 class StoredBuild:
@@ -106,14 +119,9 @@ class StoredBuild:
         return counted.select("layer", "rows_before", F.col("rows").alias("rows_after"), "newest", "failures", F.lit(passed).alias("published"))
 
     def withdraw(self, withdrawn: DataFrame, remaining: DataFrame) -> None:
-        """Take swaps out again: the keys that they touch are built anew from the remaining trades, all others stay."""
+        """Take swaps out again: the keys that they touch are built anew from the remaining trades, the others stay."""
         gone, staged = stage_trades(withdrawn, self.anchors), stage_trades(remaining, self.anchors)
-        named = staged.withColumn("token_mint", F.col("other_mint"))
-        states = {}
-        for kind, build in BUILD.items():
-            touched, same = touched_by(gone, kind)
-            kept = self.read(f"{kind}_state").join(touched, same, "left_anti")
-            states[kind] = kept.unionByName(build(named.join(touched, same, "left_semi")))
+        states = {kind: mended(kind, self.read(f"{kind}_state"), gone, staged) for kind in BUILD}
         self.publish(self.write(states, staged, self.read("batches")))
 
 

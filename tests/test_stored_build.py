@@ -63,3 +63,20 @@ def test_two_withdrawals(spark, data_root):
     assert history.read().count() == remaining.count()
     assert tables(build) == tables(started(spark, anchors, remaining))
     assert any(history.dates().get(d) == f for d, f in files.items())
+
+
+def test_touched_keys_are_found_without_a_shuffle(spark, data_root):
+    """However many keys a withdrawal touches, swaps and states are not shuffled to join them."""
+    small = os.path.join(data_root, "sf0.001")
+    staged = stage_trades(read_trades(spark, small), read_anchors(spark, small))
+    cut = staged.approxQuantile("slot", [0.8], 0)[0]
+    gone, remaining = staged.where(F.col("slot") >= cut), staged.where(F.col("slot") < cut)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for kind, build in B.BUILD.items():
+            found = B.mended(kind, build(staged), gone, remaining)
+            assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+            assert Counter(map(tuple, found.collect())) == Counter(map(tuple, build(remaining).collect()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
