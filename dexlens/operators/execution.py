@@ -1,50 +1,95 @@
 """Swaps that another market of the same token would have filled at a better price.
 
 A market's last price is an offer for a while: from the second after its swap to its next swap or its greatest
-age.  That stretch of time is cut into the few blocks of 1, 2, 4, ... seconds that fill it exactly, and each
-second lies in one block of every size.  So the best offers of a second are found by looking up a handful of
-blocks, and no swap is ever paired with all markets of its token.
+age.  Each token's swaps are cut into slices of time, and a slice also gets the swaps before it whose prices may
+still be offered.  Its swaps are read in order while the offers of the moment are kept ranked, so no swap is ever
+paired with all markets of its token, and a task holds no more than one token's current offers.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from bisect import bisect_left, insort
+from collections import OrderedDict
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dexlens.functions.ordering import CHAIN_ORDER
 from dexlens.operators.lots import token_swaps
 
-BLOCK = ["token_mint", "side", "level", "block"]
 #: How much better an offer has to be, as a share of the price paid.
 LEAST_GAIN = 1e-9
-
-
-def offers(swaps: DataFrame, max_age_seconds: int) -> DataFrame:
-    """Per market and second its last ``price_sol`` there, with the seconds ``first`` to ``end`` (exclusive) for which it is offered.
-
-    The next swap only counts within the greatest age, so each window holds the seconds of two such spans at most,
-    however often a market trades.
-    """
-    last = swaps.groupBy("token_mint", "market", "second").agg(F.max(F.struct(*CHAIN_ORDER, "price_sol"))["price_sol"].alias("price_sol"))
-    span = F.floor(F.col("second") / max_age_seconds)
-    spans = last.select("*", F.explode(F.array(span, span - 1)).alias("span"))
-    following = F.lead("second").over(Window.partitionBy("token_mint", "market", "span").orderBy("second"))
-    own = spans.withColumn("next", following).where(F.col("span") == span)
-    end = F.least(F.col("next"), F.col("second") + max_age_seconds) + 1
-    return own.where("price_sol > 0").select("token_mint", "market", "price_sol", (F.col("second") + 1).alias("first"), end.alias("end"))
-
-
-def _blocks(levels: int) -> Column:
-    """The blocks that fill ``first`` to ``end``: at each size one at either edge, where the larger blocks do not reach."""
-
-    def at(level: Column) -> Column:
-        size = F.pow(F.lit(2), level).cast("long")
-        low, high = F.ceil(F.col("first") / size), F.floor(F.col("end") / size)
-        edge = lambda taken, block: F.when((low < high) & taken, F.struct(level.alias("level"), block.alias("block")))
-        return F.array(edge(low % 2 == 1, low), edge(high % 2 == 1, high - 1))
-
-    found = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(levels)), at)))
-    return F.filter(found, lambda b: b.isNotNull())
+#: Length of a slice in greatest ages of an offer: one swap in so many is read for the next slice too.
+SLICE_AGES = 4
+
+
+class Offers:
+    """The last prices of one token's markets, ranked for either side."""
+
+    def __init__(self, max_age_seconds: int):
+        self.max_age_seconds = max_age_seconds
+        #: Second and price by market, the oldest first.
+        self.last: OrderedDict[str, tuple[int, float]] = OrderedDict()
+        #: Score and market, the best last.  A higher score is a better offer: a low price for buyers, a high one for sellers.
+        self.ranked: dict[str, list[tuple[float, str]]] = {"buy": [], "sell": []}
+
+    def put(self, second: int, market: str, price: float | None) -> None:
+        """Replace the market's offer; without a price above 0 it has none."""
+        if market in self.last:
+            self.drop(market)
+        if price and price > 0:
+            self.last[market] = second, price
+            insort(self.ranked["buy"], (-price, market))
+            insort(self.ranked["sell"], (price, market))
+
+    def drop(self, market: str) -> None:
+        _, price = self.last.pop(market)
+        for side, score in (("buy", -price), ("sell", price)):
+            del self.ranked[side][bisect_left(self.ranked[side], (score, market))]
+
+    def best(self, second: int, market: str, side: str) -> tuple[float, str] | None:
+        """Score and market of the best offer that another market makes at this second."""
+        while self.last and next(iter(self.last.values()))[0] < second - self.max_age_seconds:
+            self.drop(next(iter(self.last)))
+        return next((offer for offer in reversed(self.ranked[side][-2:]) if offer[1] != market), None)
+
+
+def time_slices(swaps: DataFrame, max_age_seconds: int) -> DataFrame:
+    """The swaps by token and ``slice`` of time, in chain order; ``asked`` is false where only the price still counts."""
+    length = SLICE_AGES * max_age_seconds
+    first, last = (F.floor((F.col("second") + later) / length) for later in (0, max_age_seconds))
+    sliced = swaps.select("*", F.explode(F.sequence(first, last)).alias("slice")).withColumn("asked", F.col("slice") == first)
+    return sliced.repartition("token_mint", "slice").sortWithinPartitions("token_mint", "slice", *CHAIN_ORDER, "price_sol")
+
+
+def with_best_offers(slices: DataFrame, max_age_seconds: int) -> DataFrame:
+    """The asked swaps that another market made an offer for, with ``better_market`` and ``better_price_sol``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = second = None
+        for batch in batches:
+            found = []
+            columns = (batch[c].to_pylist() for c in ("token_mint", "slice", "second", "market", "trade_direction", "price_sol", "asked"))
+            for row, (token, part, now, market, side, price, asked) in enumerate(zip(*columns)):
+                if place != (token, part):
+                    place, second, offers, latest = (token, part), now, Offers(max_age_seconds), {}
+                elif second != now:
+                    # Swaps of one second are no offers to one another.
+                    for m, p in latest.items():
+                        offers.put(second, m, p)
+                    second, latest = now, {}
+                best = offers.best(now, market, side) if asked else None
+                if best:
+                    found.append((row, best[1], abs(best[0])))
+                latest[market] = price
+            if found:
+                rows, markets, prices = zip(*found)
+                kept = batch.take(pa.array(rows)).append_column("better_market", pa.array(markets, batch["market"].type))
+                yield kept.append_column("better_price_sol", pa.array(prices, pa.float64()))
+
+    return slices.mapInArrow(read, slices.selectExpr("*", "market as better_market", "price_sol as better_price_sol").schema)
 
 
 def best_execution(normalized: DataFrame, max_age_seconds: int = 3600) -> DataFrame:
@@ -58,27 +103,11 @@ def best_execution(normalized: DataFrame, max_age_seconds: int = 3600) -> DataFr
         raise ValueError("max_age_seconds must be at least 1")
     price = F.col("volume_sol").cast("double") / F.col("token_amount").cast("double")
     swaps = token_swaps(normalized.withColumn("price_sol", price)).withColumn("second", F.unix_seconds("block_timestamp"))
-    levels = max_age_seconds.bit_length()
-    # A higher score is a better offer: a low price for buyers, a high one for sellers.
-    sides = F.explode(F.array(F.struct(F.lit("buy").alias("side"), (-F.col("price_sol")).alias("score")), F.struct(F.lit("sell").alias("side"), F.col("price_sol").alias("score"))))
-    held = offers(swaps, max_age_seconds).select("token_mint", "market", F.explode(_blocks(levels)).alias("b"), "price_sol")
-    held = held.select("token_mint", "market", "b.level", "b.block", sides.alias("s")).select("token_mint", "market", "level", "block", "s.side", "s.score")
-    # A market has one offer in a block at most, so the best two always hold one of another market.
-    rank = F.row_number().over(Window.partitionBy(*BLOCK).orderBy(F.desc("score"), F.desc("market")))
-    best = held.withColumn("rank", rank).where("rank <= 2").select(*BLOCK, F.col("market").alias("better_market"), "score")
-
-    moment = ["token_mint", "side", "second", "market"]
-    swaps = swaps.withColumnRenamed("trade_direction", "side")
-    level = F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("level")
-    asked = swaps.select(*moment).distinct().select("*", level).withColumn("block", F.floor(F.col("second") / F.pow(F.lit(2), F.col("level"))))
-    met = asked.join(best, BLOCK).where("better_market <> market")
-    offer = met.groupBy(*moment).agg(F.max(F.struct("score", "better_market")).alias("o"))
-    found = swaps.join(offer, moment).withColumn("better_price_sol", F.abs("o.score"))
-    gain = F.when(F.col("side") == "buy", F.col("price_sol") - F.col("better_price_sol")).otherwise(F.col("better_price_sol") - F.col("price_sol"))
-    return found.where(gain > F.col("price_sol") * LEAST_GAIN).select(
-        "signature", "trader", "token_mint", "market", "block_timestamp", F.col("side").alias("trade_direction"), "price_sol",
-        F.col("o.better_market").alias("better_market"), "better_price_sol", (gain * F.col("token_amount").cast("double")).alias("loss_sol"),
-    )
+    shown = ["signature", "trader", "token_mint", "market", "block_timestamp", "trade_direction", "price_sol"]
+    slices = time_slices(swaps.select(*dict.fromkeys([*shown, *CHAIN_ORDER, "token_amount", "second"])), max_age_seconds)
+    found = with_best_offers(slices.select(*shown, "token_amount", "second", "slice", "asked"), max_age_seconds)
+    gain = F.when(F.col("trade_direction") == "buy", F.col("price_sol") - F.col("better_price_sol")).otherwise(F.col("better_price_sol") - F.col("price_sol"))
+    return found.where(gain > F.col("price_sol") * LEAST_GAIN).select(*shown, "better_market", "better_price_sol", (gain * F.col("token_amount").cast("double")).alias("loss_sol"))
 
 
 # DuckDB check SQL; expects a relation named `normalized`.

@@ -5,8 +5,9 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from dexlens.operators.execution import best_execution
+from dexlens.operators.execution import best_execution, time_slices
 from dexlens.plans import serving as V
 from tests.helpers import assert_same, duck
 from tests.test_lots import START, SWAPS
@@ -46,6 +47,17 @@ def test_offers_equal_a_full_search(spark, age):
     assert all(r.loss_sol > 0 for r in got)
 
 
+def test_swaps_are_shuffled_once_and_not_multiplied(spark, capsys):
+    """Markets that swap once a minute, so that every price is long on offer; made up for the test."""
+    one = Decimal(1)
+    rows = [("t", "hot", START + dt.timedelta(seconds=60 * i + m), 0, 0, 0, f"s{i}-{m}", one, one, f"m{m}", "buy", one, one, one) for i in range(200) for m in range(10)]
+    swaps = spark.createDataFrame(rows, SWAPS)
+    best_execution(swaps).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    sliced = time_slices(swaps.withColumnRenamed("other_mint", "token_mint").withColumn("second", F.unix_seconds("block_timestamp")), 3600)
+    assert sliced.where("asked").count() == len(rows) and sliced.count() < 1.5 * len(rows)
+
+
 def test_no_swaps(spark):
     assert best_execution(spark.createDataFrame([], SWAPS)).count() == 0
 
