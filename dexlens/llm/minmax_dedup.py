@@ -87,7 +87,7 @@ def signature_of(text: Column, length: int) -> Column:
     return sign(text)
 
 
-def _similar(pairs: DataFrame, signed: DataFrame, length: int, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose full sets overlap in at least ``percent`` per cent of their union."""
 
     @F.pandas_udf("boolean")
@@ -100,15 +100,16 @@ def _similar(pairs: DataFrame, signed: DataFrame, length: int, percent: int) ->
             found.append(100 * common >= percent * (len(one) + len(other) - common))
         return pd.Series(found, dtype=bool)
 
-    texts = signed.select("row", "text")
+    texts = texts.select("row", "text")
     full = pairs.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
     return full.where(alike("text_a", "text_b")).select("a", "b")
 
 
-def _meetings(signed: DataFrame, sets: DataFrame, length: int) -> DataFrame:
-    """Members of the buckets where several sets meet, with their size and how many shingles they may share.
+def _meetings(signed: DataFrame, sets: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Members of the buckets where several sets meet, with their size and how many shingles they may share, and their texts.
 
-    A shingle that no other of these sets holds is in no overlap.
+    A shingle that no other of these sets holds is in no overlap.  The texts are kept apart, so that comparisons
+    move only those that meet another.
     """
 
     @F.pandas_udf("array<long>")
@@ -119,11 +120,11 @@ def _meetings(signed: DataFrame, sets: DataFrame, length: int) -> DataFrame:
     buckets = sets.select("row", F.explode("bands").alias("bucket"))
     several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     met = stored(buckets.join(several, "bucket"), "minmax_buckets")
-    texts = signed.select("row", "size", "text").join(met.select("row").distinct(), "row", "left_semi")
+    texts = stored(signed.select("row", "size", "text").join(met.select("row").distinct(), "row", "left_semi"), "minmax_texts")
     owners = texts.select("row", F.explode(hashed("text")).alias("shingle")).groupBy("shingle")
     alone = owners.agg(F.count("*").alias("n"), F.min("row").alias("row")).where("n = 1").groupBy("row").agg(F.count("*").alias("alone"))
-    sizes = signed.select("row", "size").join(alone, "row", "left").select("row", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
-    return stored(met.join(sizes, "row").withColumn("root", F.col("row")), "minmax_meetings")
+    sizes = texts.select("row", "size").join(alone, "row", "left").select("row", "size", (F.col("size") - F.coalesce("alone", F.lit(0))).alias("shared"))
+    return stored(met.join(sizes, "row").withColumn("root", F.col("row")), "minmax_meetings"), texts
 
 
 def _pairs(chosen: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
@@ -150,14 +151,14 @@ def _outsiders(meetings: DataFrame) -> DataFrame:
 
 def _links(signed: DataFrame, sets: DataFrame, length: int, percent: int) -> DataFrame:
     """Columns ``node`` and ``root``: linked sets with the smallest row number they reach."""
-    meetings = _meetings(signed, sets, length)
+    meetings, texts = _meetings(signed, sets, length)
     first = stored(_pairs(_leaders(meetings), meetings, percent), "minmax_pairs")
-    links = stored(_similar(first, signed, length, percent), "minmax_links")
+    links = stored(_similar(first, texts, length, percent), "minmax_links")
     roots = connected_components(links, "a", "b")
     named = meetings.drop("root").join(roots.withColumnRenamed("node", "row"), "row", "left")
     named = stored(named.withColumn("root", F.coalesce("root", "row")), "minmax_meetings")
     rest = _pairs(_outsiders(named), named, percent).join(first, ["a", "b"], "left_anti")
-    more = stored(_similar(rest, signed, length, percent), "minmax_links")
+    more = stored(_similar(rest, texts, length, percent), "minmax_links")
     return connected_components(links.unionByName(more), "a", "b")
 
 

@@ -3,8 +3,9 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from dexlens.llm.minmax_dedup import WordHashes, bands, near_duplicate_groups, shingle_hashes, shingles
+from dexlens.llm.minmax_dedup import WordHashes, _meetings, bands, near_duplicate_groups, shingle_hashes, shingles, signature_of
 from tests.llm.rows import documents, odd_rows, prose
 
 
@@ -54,6 +55,15 @@ def test_a_large_group_whose_members_differ_from_their_leader(spark):
     assert groups(near_duplicate_groups(documents(spark, rows), 2)) == expected
 
 
+def test_only_texts_that_meet_another_are_compared(spark):
+    rng = random.Random(8)
+    texts = [prose(rng, "en", 200) for _ in range(30)]
+    rows = [(i, text, "en", "s") for i, text in enumerate([*texts, texts[0] + " end", texts[1] + " end"])]
+    signed = documents(spark, rows).selectExpr("doc_id as row", "text").withColumn("sign", signature_of(F.col("text"), 2)).select("row", "text", "sign.*")
+    meetings, kept = _meetings(signed, signed.select("row", "bands"), 2)
+    assert {r.row for r in kept.collect()} == {r.row for r in meetings.collect()} == {0, 1, 30, 31}
+
+
 def test_repeated_and_missing_rows(spark):
     docs = documents(spark, [(5, "a b c", None, None), (5, "a b c", None, None), (None, "A b  c", None, None), (7, None, None, None)])
     got = near_duplicate_groups(docs, 2).collect()
