@@ -70,51 +70,60 @@ def fresh_model(counts: np.ndarray, opens: np.ndarray, spread: float = 0.2) -> A
     return Attention(w, classes, log_share)
 
 
-def softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=-1, keepdims=True)
+def softmax(scores: np.ndarray, hidden: np.ndarray | float = 0.0) -> np.ndarray:
+    """In place.  Scores beyond 80 either way count as 80, which keeps every sum finite and above 0."""
+    np.clip(scores, -80, 80, out=scores)
+    scores += hidden
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=-1, keepdims=True)
+    scores /= scores @ np.ones((scores.shape[-1], 1), dtype=scores.dtype)
     return scores
 
 
 def loss_and_gradients(w: dict[str, np.ndarray], given: np.ndarray, wanted: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
     """Mean cross-entropy of the wanted classes, (batch, WINDOW), and its gradient for each weight."""
-    x = w["ids"][given] + w["places"]
-    q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-    shares = softmax(q @ k.transpose(0, 2, 1) / sqrt(WIDTH) + HIDDEN)
-    h = (x + shares @ v).reshape(-1, WIDTH)
+    x = w["ids"].take(given, axis=0)
+    x += w["places"]
+    flat = x.reshape(-1, WIDTH)
+    q, k, v = ((flat @ w[name]).reshape(x.shape) for name in ("query", "key", "value"))
+    shares = softmax(q @ k.transpose(0, 2, 1) / sqrt(WIDTH), HIDDEN)
+    h = flat + (shares @ v).reshape(-1, WIDTH)
     row, (group, member) = np.arange(wanted.size), np.divmod(wanted.ravel(), MEMBERS)
     groups = softmax(h @ w["group"] + w["group_bias"])
-    log_members, d_members = np.empty(wanted.size, dtype=h.dtype), np.empty_like(h)
+    # In the order of their groups: only the classes of the wanted group play a part.
+    order = np.argsort(group.astype(np.uint8), kind="stable")
+    given_h, member = h[order], member[order]
+    log_members, d_members = 0.0, np.empty_like(h)
     d_member, d_member_bias = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
-    for g in range(GROUPS):
-        # Only the classes of the wanted group play a part.
-        at, own = np.flatnonzero(group == g), slice(g * MEMBERS, (g + 1) * MEMBERS)
-        if len(at):
-            given_h, place = h[at], (np.arange(len(at)), member[at])
-            members = softmax(given_h @ w["member"][:, own] + w["member_bias"][own])
-            log_members[at] = np.log(members[place] + 1e-12)
-            members[place] -= 1
-            members /= wanted.size
-            d_members[at] = members @ w["member"][:, own].T
-            d_member[:, own], d_member_bias[own] = given_h.T @ members, members.sum(axis=0)
-    loss = -(np.log(groups[row, group] + 1e-12) + log_members).mean()
+    cuts = np.searchsorted(group[order], np.arange(GROUPS + 1))
+    for g in np.flatnonzero(np.diff(cuts)):
+        at, own = slice(cuts[g], cuts[g + 1]), slice(g * MEMBERS, (g + 1) * MEMBERS)
+        place = (row[: cuts[g + 1] - cuts[g]], member[at])
+        members = softmax(given_h[at] @ w["member"][:, own] + w["member_bias"][own])
+        log_members += np.log(members[place] + 1e-12).sum()
+        members[place] -= 1
+        members /= wanted.size
+        d_members[order[at]] = members @ w["member"][:, own].T
+        d_member[:, own], d_member_bias[own] = given_h[at].T @ members, members.sum(axis=0)
+    loss = -(np.log(groups[row, group] + 1e-12).sum() + log_members) / wanted.size
     groups[row, group] -= 1
     groups /= wanted.size
-    d_h = (groups @ w["group"].T + d_members).reshape(x.shape)
-    d_shares = d_h @ v.transpose(0, 2, 1)
-    d_scores = shares * (d_shares - (d_shares * shares).sum(axis=-1, keepdims=True)) / sqrt(WIDTH)
-    d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, shares.transpose(0, 2, 1) @ d_h
-    d_x = d_h + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
-    d_ids = np.zeros_like(w["ids"])
-    np.add.at(d_ids, given, d_x)
-    flat = x.reshape(-1, WIDTH).T
+    d_flat = groups @ w["group"].T + d_members
+    d_h = d_flat.reshape(x.shape)
+    d_scores = d_h @ v.transpose(0, 2, 1)
+    d_scores *= shares
+    d_scores -= shares * (d_scores @ np.ones((WINDOW, 1), dtype=h.dtype))
+    d_scores /= sqrt(WIDTH)
+    d_q, d_k, d_v = ((a @ b).reshape(-1, WIDTH) for a, b in ((d_scores, k), (d_scores.transpose(0, 2, 1), q), (shares.transpose(0, 2, 1), d_h)))
+    d_flat = d_flat + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
+    d_ids, order = np.zeros_like(w["ids"]), np.argsort(given, axis=None, kind="stable")
+    used, first = np.unique(given.ravel()[order], return_index=True)
+    d_ids[used] = np.add.reduceat(d_flat[order], first)
     return loss, {
         "ids": d_ids,
-        "places": d_x.sum(axis=0),
-        "query": flat @ d_q.reshape(-1, WIDTH),
-        "key": flat @ d_k.reshape(-1, WIDTH),
-        "value": flat @ d_v.reshape(-1, WIDTH),
+        "places": d_flat.reshape(x.shape).sum(axis=0),
+        "query": flat.T @ d_q,
+        "key": flat.T @ d_k,
+        "value": flat.T @ d_v,
         "group": h.T @ groups,
         "group_bias": groups.sum(axis=0),
         "member": d_member,

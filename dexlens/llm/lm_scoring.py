@@ -11,16 +11,17 @@ word the chance of its ids and of its ending there, so all words and the end sha
 from __future__ import annotations
 
 import pickle
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from dexlens.llm.tables import stored
 #: Words that one task handles at a time, and texts.
 CHUNK_WORDS = 500_000
 CHUNK_TEXTS = 60_000
+#: Most frequent words whose counts every task holds.
+FREQUENT = 100_000
 #: What the first weights are fitted on: so many texts at most, and so many windows of each.
 SAMPLE_TEXTS = 4_000
 SAMPLE_WINDOWS = 16
@@ -39,6 +42,7 @@ HELD_WINDOWS = 50_000
 SMOOTHING = 0.1
 #: Words hold no ASCII white space, so the split needs no look ahead, which fails on very long runs.
 WORD_PATTERN = PATTERN.replace(r"\s+(?!\S)|", "")
+OTHER_SPACE = re.compile(r"[^\S ]")
 #: Distinct words whose subword ids a task remembers at a time.
 REMEMBERED = 150_000
 
@@ -47,14 +51,21 @@ class WordIds(dict):
     """The subword ids of distinct words, each as it stands after a space."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encode = tiktoken.Encoding("subwords", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encode = tiktoken.Encoding("subwords", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
 
     def __missing__(self, word: bytes) -> np.ndarray:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = np.array(self.encode(" " + word.decode()), dtype=np.int32)
+        self[word] = found = self.encode(" " + word.decode()).astype(np.int32)
         return found
 
+    def of_all(self, words: list[bytes]) -> np.ndarray:
+        """The ids of the words one after another, encoded at once unless a word holds a white space beyond ASCII."""
+        line = b" ".join(words).decode()
+        if words and (line.isascii() or not OTHER_SPACE.search(line)):
+            return self.encode(" " + line).astype(np.int32)
+        return np.concatenate([np.empty(0, dtype=np.int32), *(self[w] for w in words)])
+
 
 def opening_ids(ranks: dict[bytes, int]) -> np.ndarray:
     """By id, whether it begins a word or is the end, which comes last.  Words hold no space, so no other id has one first."""
@@ -83,34 +94,43 @@ def chunks_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, l
             yield batch.iloc[start:], words
 
 
-def cut_into_chunks(rows: DataFrame) -> DataFrame:
-    """Rows of two kinds, by chunk of texts: texts (``id``, ``text``, ``learn``), and the distinct words of the
-    chunk with how often its training texts hold them (``word``, ``count``)."""
+def count_words(rows: DataFrame) -> DataFrame:
+    """Of each distinct ``word``: ``count``, how often it stands in training texts, and ``seen``, in all texts."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for number, (batch, words) in enumerate(chunks_of(batches)):
-            number += TaskContext.get().partitionId() << 32
-            found: Counter[bytes] = Counter()
-            for w, learn in zip(words, batch["learn"]):
-                found.update(w if learn else dict.fromkeys(w, 0))
-            yield batch.assign(chunk=number, word=None, count=None)
-            if found:
-                yield pd.DataFrame({"id": None, "text": None, "learn": None, "chunk": number, "word": [w.decode() for w in found], "count": list(found.values())})
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch, words in chunks_of(batches):
+            seen, learned = Counter(chain.from_iterable(words)), Counter(chain.from_iterable(compress(words, batch["learn"])))
+            if seen:
+                yield pd.DataFrame({"word": [w.decode() for w in seen], "count": [learned[w] for w in seen], "seen": list(seen.values())})
 
-    return rows.mapInPandas(cut, "id string, text string, learn boolean, chunk long, word string, count long")
+    found = rows.mapInPandas(count, "word string, count long, seen long")
+    return found.groupBy("word").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
+
+
+def rarer_words(chunks: DataFrame, frequent: Broadcast) -> DataFrame:
+    """The words of each chunk of texts that are not among the frequent ones; a word may come more than once."""
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for chunk, texts in batch.groupby("chunk")["text"]:
+                found = set().union(*map(words_of, texts)) - frequent.value.keys()
+                if found:
+                    yield pd.DataFrame({"words_of": chunk, "word": [w.decode() for w in found]})
+
+    return chunks.mapInPandas(find, "words_of long, word string")
 
 
 def id_counts(counts: DataFrame, ranks: dict[bytes, int], texts: int) -> np.ndarray:
     """How often each subword id stands in the counted words, and the end last.  As long as the vocabulary."""
-    size = max(ranks.values()) + 2
+    size, opens = max(ranks.values()) + 2, opening_ids(ranks)
     shared = counts.sparkSession.sparkContext.broadcast(ranks)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, total = WordIds(shared.value), np.zeros(size)
         for batch in batches:
-            found = [ids[w.encode()] for w in batch["word"]]
-            if found:
-                total += np.bincount(np.concatenate(found), np.repeat(batch["count"], list(map(len, found))), minlength=size)
+            if len(batch):
+                found = ids.of_all([w.encode() for w in batch["word"]])
+                total += np.bincount(found, batch["count"].to_numpy()[np.cumsum(opens[found]) - 1], minlength=size)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"id": used, "count": total[used].astype(np.int64)})
 
@@ -132,7 +152,7 @@ def sample_windows(docs: DataFrame, ranks: dict[bytes, int]) -> np.ndarray:
         for _, words in chunks_of(batches):
             found = []
             for w in words:
-                text = np.concatenate([[end], *(ids[x] for x in w), np.full(WINDOW, end)]).astype("<i4")
+                text = np.concatenate([[end], ids.of_all(w), np.full(WINDOW, end)]).astype("<i4")
                 starts = np.unique(np.linspace(0, len(text) - WINDOW - 1, SAMPLE_WINDOWS).astype(int))
                 found += [text[s : s + WINDOW + 1].tobytes() for s in starts]
             yield pd.DataFrame({"ids": found})
@@ -158,7 +178,7 @@ def text_windows(words: list[bytes], ids: WordIds, end: int) -> np.ndarray:
 
     The last row reaches back into the one before; only texts shorter than a row are filled up with ends.
     """
-    text = np.concatenate([[end], *(ids[w] for w in words), [end]]).astype(np.int32)
+    text = np.concatenate([[end], ids.of_all(words), [end]]).astype(np.int32)
     text = np.append(text, np.full(max(0, WINDOW + 1 - len(text)), end, dtype=np.int32))
     starts = np.minimum(np.arange(0, len(text) - 1, WINDOW), len(text) - WINDOW - 1)
     return text[starts[:, None] + np.arange(WINDOW + 1)]
@@ -234,10 +254,10 @@ def word_chances(scorer: Scorer, flat: np.ndarray, lengths: np.ndarray, pieces:
 
 
 class ChunkReader:
-    """Scores the texts of a chunk, given the corpus counts of its words; keeps the model from chunk to chunk."""
+    """Scores the texts of a chunk, given the corpus counts of its rarer words; keeps the model from chunk to chunk."""
 
-    def __init__(self, shared: Broadcast, ends: int, size: float):
-        self.shared, self.ends, self.size = shared, ends, size
+    def __init__(self, shared: Broadcast, frequent: Broadcast, ends: int, size: float):
+        self.shared, self.frequent, self.ends, self.size = shared, frequent, ends, size
 
     @cached_property
     def scorer(self) -> Scorer:
@@ -247,14 +267,28 @@ class ChunkReader:
     def ids(self) -> WordIds:
         return WordIds(self.shared.value[1])
 
+    @cached_property
+    def opens(self) -> np.ndarray:
+        return opening_ids(self.shared.value[1])
+
+    def pieces(self, words: list[bytes]) -> list[np.ndarray]:
+        ids = self.ids.of_all(words)
+        starts = [*np.flatnonzero(self.opens[ids]).tolist(), len(ids)]
+        return [ids[a:b] for a, b in pairwise(starts)]
+
     def read(self, texts: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
-        known = {w.encode(): i for i, w in enumerate(counts["word"])}
-        words = [[*map(known.__getitem__, words_of(t)), len(known)] for t in texts["text"]]
+        found = [words_of(t) for t in texts["text"]]
+        known = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(found)))}
+        words = [[*map(known.__getitem__, w), len(known)] for w in found]
         lengths = np.array([len(w) for w in words])
         flat = np.fromiter(chain.from_iterable(words), dtype=np.int64, count=lengths.sum())
-        pieces = [*(self.ids[w] for w in known), np.array([self.scorer.model.end], dtype=np.int32)]
+        pieces = [*self.pieces(list(known)), np.array([self.scorer.model.end], dtype=np.int32)]
         attention = word_chances(self.scorer, flat, lengths, pieces)
-        times = np.append(counts["count"].to_numpy(dtype=np.int64), self.ends)
+        # A word without a corpus count stands nowhere else, so its own text tells whether it was learned.
+        times = np.bincount(flat, np.repeat(texts["learn"].to_numpy(dtype=np.int64), lengths), minlength=len(known) + 1).astype(np.int64)
+        counted = self.frequent.value | dict(zip(map(str.encode, counts["word"]), counts["count"]))
+        times[:-1] = [counted.get(w, own) for w, own in zip(known, times.tolist())]
+        times[-1] = self.ends
         shares = (times + SMOOTHING) / self.size
         first = np.cumsum(lengths) - lengths
         return pd.DataFrame({
@@ -273,24 +307,26 @@ def score_texts(docs: DataFrame, learn: Column, ranks: dict[bytes, int], id_colu
     whole text with its end.  Null texts are empty: an end alone.  Repeated rows are texts of their own.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col(id_column).cast("string").alias("id"), F.col(text).alias("text"), learn.alias("learn"))
-    chunks = stored(cut_into_chunks(rows), "text_chunks")
-    texts, found = chunks.where("word IS NULL").select("chunk", "id", "text", "learn"), chunks.where("word IS NOT NULL")
-    training = texts.where("learn")
-    ends = training.count()
-    counts = stored(found.groupBy("word").agg(F.sum("count").alias("count")), "word_counts")
-    learned = counts.where("count > 0")
-    words, distinct = learned.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    rows = docs.select(F.col(id_column).cast("string").alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
+    training = rows.where("learn")
+    texts, ends = rows.agg(F.count("*"), F.count_if("learn")).first()
+    counts = stored(count_words(rows), "word_counts")
+    words, distinct, places = counts.agg(*(F.coalesce(f, F.lit(0)) for f in (F.sum("count"), F.count_if(F.col("count") > 0), F.sum("seen")))).first()
     total, vocabulary = words + ends, distinct + (ends > 0)
     size = float(total + SMOOTHING * (vocabulary + 1))
 
     windows = sample_windows(training, ranks)
-    start = fresh_model(id_counts(learned, ranks, ends), opening_ids(ranks), spread=0.2 if len(windows) else 0.0)
+    start = fresh_model(id_counts(counts.where("count > 0"), ranks, ends), opening_ids(ranks), spread=0.2 if len(windows) else 0.0)
     model = fit_everywhere(training, fit_in_task(spark, start, windows), ranks)
 
-    reader = ChunkReader(spark.sparkContext.broadcast((model, ranks)), ends, size)
-    counted = found.select(F.col("chunk").alias("words_of"), "word").join(counts, "word")
-    scored = texts.drop("learn").groupBy("chunk").cogroup(counted.groupBy("words_of")).applyInPandas(
+    top = counts.orderBy(F.desc("seen"), "word").limit(FREQUENT).toPandas()
+    frequent = spark.sparkContext.broadcast(dict(zip(map(str.encode, top["word"]), top["count"].tolist())))
+    reader = ChunkReader(spark.sparkContext.broadcast((model, ranks)), frequent, ends, size)
+    number = max(1, -(-places // CHUNK_WORDS), -(-texts // CHUNK_TEXTS))
+    # Both uses of the chunks read one shuffle of the texts.
+    chunks = rows.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(number))).repartition("chunk")
+    counted = rarer_words(chunks, frequent).join(counts.where("seen > 1").select("word", "count"), "word")
+    scored = chunks.groupBy("chunk").cogroup(counted.groupBy("words_of")).applyInPandas(
         lambda texts, counts: reader.read(texts, counts), "id string, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select(

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dexlens.llm import lm_model as M
+from dexlens.llm import lm_scoring
 from dexlens.llm.bpe import read_ranks
 from dexlens.llm.lm_scoring import WordIds, opening_ids, score_texts, text_windows, word_chances
 from tests.llm.rows import documents, odd_rows, prose
@@ -46,6 +47,27 @@ def test_no_training_texts_and_no_rows(spark, ranks):
     assert score_texts(docs.where("false"), F.lit(True), ranks).count() == 0
 
 
+def test_texts_are_moved_once_and_never_stored(spark, ranks, monkeypatch, capsys):
+    kept, stored = [], lm_scoring.stored
+    monkeypatch.setattr(lm_scoring, "stored", lambda df, name: kept.extend(df.columns) or stored(df, name))
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 5)
+    monkeypatch.setattr(lm_scoring, "CHUNK_TEXTS", 10)
+    rng = random.Random(7)
+    docs = documents(spark, [(i, prose(rng, "en", 40) + " end" * (i % 3), "en", "s") for i in range(60)])
+    scored = score_texts(docs, F.col("doc_id") % 10 != 0, ranks)
+    assert len(scored.collect()) == 60 and kept and "text" not in kept
+    scored.explain()
+    final = capsys.readouterr().out.split("Initial Plan")[0]
+    assert final.count("ReusedExchange") == 1 and final.count("REPARTITION_BY_COL") == 2
+
+
+def test_words_encoded_at_once_keep_their_own_ids(ranks):
+    """White space beyond ASCII belongs to words and must not join two of them."""
+    for words in ([], [b"one"], [b"one", b"2", b"...", "\u00e9t\u00e9".encode()], ["a\u00a0".encode(), "\u2003".encode(), b"b", "c\u3000d".encode()]):
+        ids = WordIds(ranks)
+        assert ids.of_all(words).tolist() == [i for w in words for i in ids[w].tolist()]
+
+
 def test_very_long_words_keep_their_bytes(ranks):
     pieces, ids = {rank: token for token, rank in ranks.items()}, WordIds(ranks)
     for word in ("\u00a0" * 300_000 + "x", "ab" * 200_000, "\u3000a" * 50_000):
