@@ -3,13 +3,15 @@
 Each permutation of the shingle hashes gives two signature values, the smallest and the largest, each equal in
 two texts as often as their sets overlap.  Texts that agree on a whole band of values meet in a bucket.  There
 one leader is compared with the others first, on the full sets, so that large groups of copies grow together
-without comparing all pairs.  What is still apart in a bucket is compared too, except where the shingles that
-only one text holds rule a link out.
+without comparing all pairs.  What is still apart in a bucket is compared too, except where a link is ruled out:
+by the shingles that only one text holds, or by the parities of two sets, which differ in at most as many bits as
+the sets differ in shingles.
 """
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,8 @@ from dexlens.llm.tables import stored
 BANDS, ROWS = 40, 5
 FACTORS = np.random.default_rng(1).integers(1, 1 << 63, size=BANDS * ROWS // 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0xFF51AFD7ED558CCD)
+#: The parity of a set: so many numbers of 64 bits.
+PARITY = [f"p{i}" for i in range(16)]
 #: Hashes of distinct words that a task remembers at a time.
 REMEMBERED = 500_000
 
@@ -87,6 +91,24 @@ def signature_of(text: Column, length: int) -> Column:
     return sign(text)
 
 
+def parity(hashes: np.ndarray) -> np.ndarray:
+    """Bits that each tell whether an odd number of shingles falls on them, as 64-bit numbers."""
+    odd = np.bincount((hashes % np.uint64(64 * len(PARITY))).astype(np.int64), minlength=64 * len(PARITY)) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def parity_of(text: Column, length: int) -> Column:
+    """A struct of the numbers of the set's parity."""
+
+    @F.pandas_udf(", ".join(f"{name} long" for name in PARITY))
+    def find(texts: pd.Series) -> pd.DataFrame:
+        hashes = WordHashes()
+        found = [parity(shingle_hashes(t, length, hashes)) for t in texts]
+        return pd.DataFrame(np.array(found, dtype=np.int64).reshape(-1, len(PARITY)), columns=PARITY)
+
+    return find(text)
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
     """The pairs whose full sets overlap in at least ``percent`` per cent of their union."""
 
@@ -127,15 +149,26 @@ def _meetings(signed: DataFrame, sets: DataFrame, length: int) -> tuple[DataFram
     return stored(met.join(sizes, "row").withColumn("root", F.col("row")), "minmax_meetings"), texts
 
 
-def _pairs(chosen: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
+def _pairs(chosen: DataFrame, meetings: DataFrame, percent: int, allowed: Column | None = None) -> DataFrame:
     """Pairs of a chosen member and another of its bucket that are apart and may overlap enough."""
     one, other = chosen.alias("one"), meetings.alias("other")
     common = F.least("one.shared", "other.shared")
     possible = 100 * common >= percent * (F.col("one.size") + F.col("other.size") - common)
+    possible = possible if allowed is None else possible & allowed
     met = one.join(other, (F.col("one.bucket") == F.col("other.bucket")) & (F.col("one.root") != F.col("other.root")) & possible)
     return met.select(F.least("one.row", "other.row").alias("a"), F.greatest("one.row", "other.row").alias("b")).distinct()
 
 
+def _pairs_apart(named: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """Pairs of a bucket that the first links left apart and whose parities allow a link."""
+    several = named.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("bucket")
+    apart = named.join(several, "bucket")
+    parities = texts.join(apart.select("row").distinct(), "row", "left_semi").select("row", parity_of(F.col("text"), length).alias("parity"))
+    apart = stored(apart.join(parities, "row"), "minmax_apart")
+    differing = reduce(add, (F.bit_count(F.col(f"one.parity.{p}").bitwiseXOR(F.col(f"other.parity.{p}"))) for p in PARITY))
+    return _pairs(_outsiders(apart), apart, percent, (100 + percent) * differing <= (100 - percent) * (F.col("one.size") + F.col("other.size")))
+
+
 def _leaders(meetings: DataFrame) -> DataFrame:
     """Of each bucket the member with the least share of shingles of its own, which most others resemble."""
     order = F.struct((-F.col("shared") / F.col("size")).alias("order"), "row", "root", "size", "shared")
@@ -157,7 +190,7 @@ def _links(signed: DataFrame, sets: DataFrame, length: int, percent: int) -> Dat
     roots = connected_components(links, "a", "b")
     named = meetings.drop("root").join(roots.withColumnRenamed("node", "row"), "row", "left")
     named = stored(named.withColumn("root", F.coalesce("root", "row")), "minmax_meetings")
-    rest = _pairs(_outsiders(named), named, percent).join(first, ["a", "b"], "left_anti")
+    rest = _pairs_apart(named, texts, length, percent).join(first, ["a", "b"], "left_anti")
     more = stored(_similar(rest, texts, length, percent), "minmax_links")
     return connected_components(links.unionByName(more), "a", "b")
 

@@ -5,7 +5,8 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from dexlens.llm.minmax_dedup import WordHashes, _meetings, bands, near_duplicate_groups, shingle_hashes, shingles, signature_of
+from dexlens.llm import minmax_dedup
+from dexlens.llm.minmax_dedup import WordHashes, _meetings, bands, near_duplicate_groups, parity, shingle_hashes, shingles, signature_of
 from tests.llm.rows import documents, odd_rows, prose
 
 
@@ -64,6 +65,27 @@ def test_only_texts_that_meet_another_are_compared(spark):
     assert {r.row for r in kept.collect()} == {r.row for r in meetings.collect()} == {0, 1, 30, 31}
 
 
+def test_parities_never_differ_more_than_the_sets():
+    rng, hashes = random.Random(9), WordHashes()
+    for words in (0, 1, 40, 300, 3000):
+        text = prose(rng, "en", words)
+        for share in (0, 0.02, 0.1, 0.5):
+            one, two = (shingle_hashes(t, 2, hashes) for t in (text, edited(rng, text, share)))
+            bits = int(np.bitwise_count((parity(one) ^ parity(two)).view(np.uint64)).sum())
+            assert bits <= len(np.setxor1d(one, two)) and (bits > 0 or share == 0 or words < 300)
+
+
+def test_near_copies_that_do_not_link_are_not_compared_in_full(spark, monkeypatch):
+    """Most pairs of this family overlap by 0.6 to 0.75, so they meet in buckets without linking."""
+    compared, similar = [], minmax_dedup._similar
+    monkeypatch.setattr(minmax_dedup, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    rng = random.Random(10)
+    base = prose(rng, "en", 300)
+    rows = [(i, edited(rng, base, 0.05), "en", "s") for i in range(200)]
+    assert groups(near_duplicate_groups(documents(spark, rows), 2)) == slow_groups(rows, 2)
+    assert len(compared) == 2 and compared[1] < 400
+
+
 def test_repeated_and_missing_rows(spark):
     docs = documents(spark, [(5, "a b c", None, None), (5, "a b c", None, None), (None, "A b  c", None, None), (7, None, None, None)])
     got = near_duplicate_groups(docs, 2).collect()
