@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from math import sqrt
 
 import numpy as np
@@ -24,6 +25,11 @@ OPENING = 10
 MEMBERS = 16
 CLASSES = GROUPS * MEMBERS
 HIDDEN = np.triu(np.full((WINDOW, WINDOW), -1e9, dtype=np.float32), 1)
+#: Scores of groups and of a group's members stand in one row.  ``BESIDE`` sums each kind for all of its places;
+#: ``SUMS`` gives the sums of all groups, of the opening ones and of the members.
+KINDS = np.repeat([0, 1], [GROUPS, MEMBERS])
+BESIDE = (KINDS[:, None] == KINDS).astype(np.float32)
+SUMS = np.stack([KINDS == 0, np.arange(GROUPS + MEMBERS) < OPENING, KINDS == 1], axis=1).astype(np.float32)
 #: The starting score of a class without ids, whose probability stays next to nothing.
 ABSENT = -40.0
 
@@ -70,13 +76,58 @@ def fresh_model(counts: np.ndarray, opens: np.ndarray, spread: float = 0.2) -> A
     return Attention(w, classes, log_share)
 
 
-def softmax(scores: np.ndarray, hidden: np.ndarray | float = 0.0) -> np.ndarray:
-    """In place.  Scores beyond 80 either way count as 80, which keeps every sum finite and above 0."""
-    np.clip(scores, -80, 80, out=scores)
-    scores += hidden
-    np.exp(scores, out=scores)
-    scores /= scores @ np.ones((scores.shape[-1], 1), dtype=scores.dtype)
-    return scores
+def attended(w: dict[str, np.ndarray], x: np.ndarray, skipped: int = 0) -> tuple[np.ndarray, ...]:
+    """What attention makes of each place after the skipped ones, and the steps on the way there.
+
+    The states behind the scores are ``x`` itself: query and key act as one matrix, and values are taken from the
+    sum over places.  So only sums as wide as a state are divided by the total, not the weights of all places.
+    """
+    match = w["query"] @ w["key"].T / sqrt(WIDTH)
+    own = x[:, skipped:].reshape(-1, WIDTH)
+    asked = (own @ match).reshape(len(x), -1, WIDTH)
+    chances = asked @ x.transpose(0, 2, 1)
+    # Scores beyond 80 either way count as 80, which keeps every sum finite and above 0.
+    np.clip(chances, -80, 80, out=chances)
+    chances += HIDDEN[skipped:]
+    np.exp(chances, out=chances)
+    total = chances.reshape(-1, WINDOW) @ np.ones((WINDOW, 1), dtype=x.dtype)
+    read = (chances @ x).reshape(-1, WIDTH)
+    read /= total
+    h = read @ w["value"]
+    h += own
+    return h, match, asked, chances, total, read
+
+
+class ClassScores:
+    """Scores of all groups, and of the classes in the group of each row's own class.
+
+    The rows of ``h`` are taken in the ``order`` of their classes, so those of a group stand together.
+    """
+
+    def __init__(self, w: dict[str, np.ndarray], h: np.ndarray, order: np.ndarray, classes: np.ndarray):
+        self.h = np.ones((len(order), WIDTH + 1), dtype=h.dtype)
+        self.h[:, :-1] = h.take(order, axis=0)
+        self.weights = np.empty((GROUPS, WIDTH + 1, GROUPS + MEMBERS), dtype=h.dtype)
+        self.weights[..., :GROUPS] = np.vstack([w["group"], w["group_bias"]])
+        self.weights[..., GROUPS:] = np.vstack([w["member"], w["member_bias"]]).reshape(-1, GROUPS, MEMBERS).transpose(1, 0, 2)
+        cuts = np.searchsorted(classes, np.arange(GROUPS + 1) * MEMBERS).tolist()
+        self.parts = [(g, slice(a, b)) for g, (a, b) in enumerate(pairwise(cuts)) if a < b]
+        self.scores = np.empty((len(order), GROUPS + MEMBERS), dtype=h.dtype)
+        for g, at in self.parts:
+            np.matmul(self.h[at], self.weights[g], out=self.scores[at])
+        np.clip(self.scores, -80, 80, out=self.scores)
+        group, member = np.divmod(classes, MEMBERS)
+        start = np.arange(len(order)) * (GROUPS + MEMBERS)
+        #: Where the scores of each row's own group and class stand.
+        self.own = start + group, start + GROUPS + member
+
+    def gradients(self, d_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of the rows, of the groups' weights and of the classes' weights, both with the bias last."""
+        d_h, d_weights = np.empty((len(d_scores), WIDTH), dtype=d_scores.dtype), np.zeros_like(self.weights)
+        for g, at in self.parts:
+            np.matmul(d_scores[at], self.weights[g, :-1].T, out=d_h[at])
+            np.matmul(self.h[at].T, d_scores[at], out=d_weights[g])
+        return d_h, d_weights[..., :GROUPS].sum(axis=0), d_weights[..., GROUPS:].transpose(1, 0, 2).reshape(-1, CLASSES)
 
 
 def loss_and_gradients(w: dict[str, np.ndarray], given: np.ndarray, wanted: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
@@ -84,53 +135,56 @@ def loss_and_gradients(w: dict[str, np.ndarray], given: np.ndarray, wanted: np.n
     x = w["ids"].take(given, axis=0)
     x += w["places"]
     flat = x.reshape(-1, WIDTH)
-    q, k, v = ((flat @ w[name]).reshape(x.shape) for name in ("query", "key", "value"))
-    shares = softmax(q @ k.transpose(0, 2, 1) / sqrt(WIDTH), HIDDEN)
-    h = flat + (shares @ v).reshape(-1, WIDTH)
-    row, (group, member) = np.arange(wanted.size), np.divmod(wanted.ravel(), MEMBERS)
-    groups = softmax(h @ w["group"] + w["group_bias"])
-    # In the order of their groups: only the classes of the wanted group play a part.
-    order = np.argsort(group.astype(np.uint8), kind="stable")
-    given_h, member = h[order], member[order]
-    log_members, d_members = 0.0, np.empty_like(h)
-    d_member, d_member_bias = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
-    cuts = np.searchsorted(group[order], np.arange(GROUPS + 1))
-    for g in np.flatnonzero(np.diff(cuts)):
-        at, own = slice(cuts[g], cuts[g + 1]), slice(g * MEMBERS, (g + 1) * MEMBERS)
-        place = (row[: cuts[g + 1] - cuts[g]], member[at])
-        members = softmax(given_h[at] @ w["member"][:, own] + w["member_bias"][own])
-        log_members += np.log(members[place] + 1e-12).sum()
-        members[place] -= 1
-        members /= wanted.size
-        d_members[order[at]] = members @ w["member"][:, own].T
-        d_member[:, own], d_member_bias[own] = given_h[at].T @ members, members.sum(axis=0)
-    loss = -(np.log(groups[row, group] + 1e-12).sum() + log_members) / wanted.size
-    groups[row, group] -= 1
-    groups /= wanted.size
-    d_flat = groups @ w["group"].T + d_members
-    d_h = d_flat.reshape(x.shape)
-    d_scores = d_h @ v.transpose(0, 2, 1)
-    d_scores *= shares
-    d_scores -= shares * (d_scores @ np.ones((WINDOW, 1), dtype=h.dtype))
-    d_scores /= sqrt(WIDTH)
-    d_q, d_k, d_v = ((a @ b).reshape(-1, WIDTH) for a, b in ((d_scores, k), (d_scores.transpose(0, 2, 1), q), (shares.transpose(0, 2, 1), d_h)))
-    d_flat = d_flat + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
-    d_ids, order = np.zeros_like(w["ids"]), np.argsort(given, axis=None, kind="stable")
-    used, first = np.unique(given.ravel()[order], return_index=True)
-    d_ids[used] = np.add.reduceat(d_flat[order], first)
+    h, match, asked, chances, total, read = attended(w, x)
+    # In the order of their classes: only the classes of the wanted group play a part.
+    order = np.argsort(wanted.astype(np.uint8), axis=None, kind="stable")
+    found = ClassScores(w, h, order, wanted.take(order))
+    shares = np.exp(found.scores, out=found.scores)
+    shares /= shares @ BESIDE.astype(x.dtype, copy=False)
+    group, member = found.own
+    loss = -np.log(shares.take(group) * shares.take(member) + 1e-24).sum() / wanted.size
+    shares.ravel()[group] -= 1
+    shares.ravel()[member] -= 1
+    shares /= wanted.size
+    d_sorted, d_group, d_member = found.gradients(shares)
+    back = np.empty_like(order)
+    back[order] = np.arange(len(order))
+    d_h = d_sorted.take(back, axis=0)
+    d_read = d_h @ w["value"].T
+    d_read /= total
+    d_scores = d_read.reshape(x.shape) @ x.transpose(0, 2, 1)
+    d_scores -= ((d_read * read) @ np.ones((WIDTH, 1), dtype=x.dtype)).reshape(*given.shape, 1)
+    d_scores *= chances
+    d_asked = (d_scores @ x).reshape(-1, WIDTH)
+    d_match = flat.T @ d_asked / sqrt(WIDTH)
+    d_x = chances.transpose(0, 2, 1) @ d_read.reshape(x.shape)
+    d_x += d_scores.transpose(0, 2, 1) @ asked
+    d_flat = d_x.reshape(-1, WIDTH)
+    d_flat += d_asked @ match.T
+    d_flat += d_h
     return loss, {
-        "ids": d_ids,
-        "places": d_flat.reshape(x.shape).sum(axis=0),
-        "query": flat.T @ d_q,
-        "key": flat.T @ d_k,
-        "value": flat.T @ d_v,
-        "group": h.T @ groups,
-        "group_bias": groups.sum(axis=0),
-        "member": d_member,
-        "member_bias": d_member_bias,
+        "ids": sums_by_id(given, d_flat, len(w["ids"])),
+        "places": d_x.sum(axis=0),
+        "query": d_match @ w["key"],
+        "key": d_match.T @ w["query"],
+        "value": read.T @ d_h,
+        "group": d_group[:-1],
+        "group_bias": d_group[-1],
+        "member": d_member[:-1],
+        "member_bias": d_member[-1],
     }
 
 
+def sums_by_id(given: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """The sum of the rows of each id."""
+    order = np.argsort(given.astype(np.min_scalar_type(size)), axis=None, kind="stable")
+    counts = np.bincount(given.ravel(), minlength=size)
+    used = np.flatnonzero(counts)
+    sums = np.zeros((size, WIDTH), dtype=rows.dtype)
+    sums[used] = np.add.reduceat(rows.take(order, axis=0), (np.cumsum(counts) - counts)[used])
+    return sums
+
+
 def shuffled_batches(count: int, batch: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
     """Endless batches of row numbers; every row comes once before any comes again."""
     left = np.empty(0, dtype=np.int64)
@@ -147,21 +201,32 @@ def train(model: Attention, windows: np.ndarray, steps: int = 1_200, batch: int
     The rows take turns, so that enough steps read each of them.  A step changes the vectors of the ids it
     read only.  Without windows nothing changes.
     """
-    w = {k: v.copy() for k, v in model.weights.items()}
+    # The weights, their mean gradients and their mean squared gradients.
+    rows = as_rows(model.weights)
+    state = np.stack([rows, np.zeros_like(rows), np.zeros_like(rows)])
+    size, classes = len(model.classes), model.classes.astype(np.uint8)
+    others, number, read = np.arange(size, len(rows)), np.empty(size, dtype=np.int64), np.zeros(size, dtype=bool)
     batches = shuffled_batches(len(windows), batch, np.random.default_rng(0))
-    mean, square = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     for step in range(1, steps + 1 if len(windows) else 1):
-        rows = windows[next(batches)]
-        used, given = np.unique(rows[:, :-1], return_inverse=True)
-        seen = w | {"ids": w["ids"][used]}
-        _, gradients = loss_and_gradients(seen, given.reshape(batch, WINDOW), model.classes[rows[:, 1:]])
+        ids = windows.take(next(batches), axis=0)
+        given = ids[:, :-1]
+        read[given] = True
+        used = np.flatnonzero(read)
+        read[used] = False
+        number[used] = np.arange(len(used))
+        at = np.concatenate([used, others])
+        now, mean, square = seen = state.take(at, axis=1)
+        like = model.weights | {"ids": now[: len(used)]}
+        _, gradients = loss_and_gradients(from_rows(now, like), number.take(given), classes.take(ids[:, 1:]))
+        g = as_rows({k: gradients[k] for k in like})
         pace = rate * min(1, 2 * (1 - step / (steps + 1)))
-        for name, g in gradients.items():
-            at = used if name == "ids" else slice(None)
-            mean[name][at] += 0.1 * (g - mean[name][at])
-            square[name][at] += 0.01 * (g * g - square[name][at])
-            w[name][at] -= pace * (mean[name][at] / (1 - 0.9**step)) / (np.sqrt(square[name][at] / (1 - 0.99**step)) + 1e-8)
-    return replace(model, weights=w)
+        spread = sqrt(1 - 0.99**step)
+        mean += 0.1 * (g - mean)
+        g *= g
+        square += 0.01 * (g - square)
+        now -= pace * spread / (1 - 0.9**step) * mean / (np.sqrt(square) + 1e-8 * spread)
+        state[:, at] = seen
+    return replace(model, weights=from_rows(state[0], model.weights))
 
 
 def as_rows(weights: dict[str, np.ndarray]) -> np.ndarray:
@@ -171,7 +236,7 @@ def as_rows(weights: dict[str, np.ndarray]) -> np.ndarray:
 
 def from_rows(rows: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     cuts = np.cumsum([w.size // WIDTH for w in like.values()])[:-1]
-    return {k: part.reshape(w.shape).astype(np.float32) for (k, w), part in zip(like.items(), np.split(rows, cuts))}
+    return {k: part.reshape(w.shape).astype(np.float32, copy=False) for (k, w), part in zip(like.items(), np.split(rows, cuts))}
 
 
 class Scorer:
@@ -179,11 +244,7 @@ class Scorer:
 
     def __init__(self, model: Attention):
         self.model = model
-        w = model.weights
-        self.keys = np.hstack([w["key"], w["value"]])
-        self.query = w["query"] / np.float32(sqrt(WIDTH))
-        self.groups = np.vstack([w["group"], w["group_bias"]])
-        self.members = np.ascontiguousarray(np.vstack([w["member"], w["member_bias"]]).reshape(WIDTH + 1, GROUPS, MEMBERS).transpose(1, 0, 2))
+        self.classes = model.classes.astype(np.uint8)
 
     def score(self, ids: np.ndarray, lengths: np.ndarray, batch: int = 192) -> tuple[np.ndarray, np.ndarray]:
         """Of each id its log10 probability, and that of any opening id in its place.
@@ -196,7 +257,7 @@ class Scorer:
         starts = np.repeat(np.cumsum(lengths) - lengths, counts) + number * STRIDE
         left = np.repeat(lengths, counts) - number * STRIDE
         before = np.concatenate([[self.model.end], ids[:-1]])
-        classes = self.model.classes[ids]
+        classes = self.classes[ids]
         logs, opening = np.zeros(len(ids)), np.zeros(len(ids))
         span = np.arange(WINDOW)
         for skipped, chosen in ((0, np.flatnonzero(number == 0)), (WINDOW - STRIDE, np.flatnonzero(number))):
@@ -210,23 +271,15 @@ class Scorer:
 
     def _log_chances(self, given: np.ndarray, classes: np.ndarray, scored: np.ndarray, skipped: int) -> tuple[np.ndarray, np.ndarray]:
         """Natural logarithms for the scored places, which come after the skipped ones."""
-        x = self.model.weights["ids"].take(given, axis=0)
-        x += self.model.weights["places"]
-        keys = (x.reshape(-1, WIDTH) @ self.keys).reshape(*given.shape, 2 * WIDTH)
-        x = x[:, skipped:]
-        shares = (x @ self.query) @ keys[..., :WIDTH].transpose(0, 2, 1)
-        shares += HIDDEN[skipped:]
-        np.exp(np.minimum(shares, 80, out=shares), out=shares)
-        total = shares @ np.ones((WINDOW, 1), dtype=np.float32)
-        h = np.ones((len(classes), WIDTH + 1), dtype=np.float32)
-        h[:, :-1] = (x + shares @ keys[..., WIDTH:] / total)[scored]
-        group, member = np.divmod(classes, MEMBERS)
-        scores = np.minimum(h @ self.groups, 80)
-        chances = np.exp(scores)
-        whole = np.log(chances.sum(axis=1))
-        logs = scores[np.arange(len(h)), group] - whole
-        for g in range(GROUPS):
-            rows = np.flatnonzero(group == g)
-            scores = np.minimum(h[rows] @ self.members[g], 80)
-            logs[rows] += scores[np.arange(len(rows)), member[rows]] - np.log(np.exp(scores).sum(axis=1))
-        return logs, np.log(chances[:, :OPENING].sum(axis=1)) - whole
+        w = self.model.weights
+        x = w["ids"].take(given, axis=0)
+        x += w["places"]
+        # In the order of their classes, as the members of a group are scored together.
+        order = np.argsort(classes, kind="stable")
+        h = attended(w, x, skipped)[0]
+        found = ClassScores(w, h, np.flatnonzero(scored).take(order), classes.take(order))
+        group, member = (found.scores.take(own) for own in found.own)
+        groups, opening, members = np.log(np.exp(found.scores, out=found.scores) @ SUMS).T
+        logs = np.empty((2, len(order)), dtype=h.dtype)
+        logs[:, order] = group - groups + member - members, opening - groups
+        return logs[0], logs[1]

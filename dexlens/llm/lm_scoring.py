@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import pickle
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import replace
 from functools import cached_property
-from itertools import chain, compress, pairwise
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pandas as pd
@@ -43,27 +43,32 @@ SMOOTHING = 0.1
 #: Words hold no ASCII white space, so the split needs no look ahead, which fails on very long runs.
 WORD_PATTERN = PATTERN.replace(r"\s+(?!\S)|", "")
 OTHER_SPACE = re.compile(r"[^\S ]")
-#: Distinct words whose subword ids a task remembers at a time.
+#: Distinct words whose subword ids a task remembers at a time, and those that it counts at a time.
 REMEMBERED = 150_000
+HELD_WORDS = 500_000
 
 
 class WordIds(dict):
     """The subword ids of distinct words, each as it stands after a space."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encode = tiktoken.Encoding("subwords", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
+        self.encoding = tiktoken.Encoding("subwords", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, line: str) -> np.ndarray:
+        # There are no special tokens, and looking for them takes a third of the time.
+        return np.array(self.encoding.encode_ordinary(line), dtype=np.int32)
 
     def __missing__(self, word: bytes) -> np.ndarray:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = self.encode(" " + word.decode()).astype(np.int32)
+        self[word] = found = self.encode(" " + word.decode())
         return found
 
     def of_all(self, words: list[bytes]) -> np.ndarray:
         """The ids of the words one after another, encoded at once unless a word holds a white space beyond ASCII."""
         line = b" ".join(words).decode()
         if words and (line.isascii() or not OTHER_SPACE.search(line)):
-            return self.encode(" " + line).astype(np.int32)
+            return self.encode(" " + line)
         return np.concatenate([np.empty(0, dtype=np.int32), *(self[w] for w in words)])
 
 
@@ -98,10 +103,23 @@ def count_words(rows: DataFrame) -> DataFrame:
     """Of each distinct ``word``: ``count``, how often it stands in training texts, and ``seen``, in all texts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch, words in chunks_of(batches):
-            seen, learned = Counter(chain.from_iterable(words)), Counter(chain.from_iterable(compress(words, batch["learn"])))
-            if seen:
-                yield pd.DataFrame({"word": [w.decode() for w in seen], "count": [learned[w] for w in seen], "seen": list(seen.values())})
+        learned, others = Counter(), Counter()
+
+        def counted() -> pd.DataFrame:
+            words = [*learned, *others]
+            counts = np.fromiter(chain(learned.values(), repeat(0, len(others))), dtype=np.int64, count=len(words))
+            seen = np.fromiter(chain(learned.values(), others.values()), dtype=np.int64, count=len(words))
+            return pd.DataFrame({"word": b" ".join(words).decode().split(" "), "count": counts, "seen": seen})
+
+        for batch in batches:
+            for text, learn in zip(batch["text"], batch["learn"]):
+                (learned if learn else others).update(words_of(text))
+                if len(learned) + len(others) >= HELD_WORDS:
+                    yield counted()
+                    learned.clear()
+                    others.clear()
+        if learned or others:
+            yield counted()
 
     found = rows.mapInPandas(count, "word string, count long, seen long")
     return found.groupBy("word").agg(F.sum("count").alias("count"), F.sum("seen").alias("seen"))
@@ -278,10 +296,11 @@ class ChunkReader:
 
     def read(self, texts: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
         found = [words_of(t) for t in texts["text"]]
-        known = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(found)))}
-        words = [[*map(known.__getitem__, w), len(known)] for w in found]
-        lengths = np.array([len(w) for w in words])
-        flat = np.fromiter(chain.from_iterable(words), dtype=np.int64, count=lengths.sum())
+        # Words are numbered as they come; the number after the last one is the end of a text.
+        known, sizes = defaultdict(int), np.array([len(w) for w in found])
+        known.default_factory = known.__len__
+        flat = np.fromiter(map(known.__getitem__, chain.from_iterable(found)), dtype=np.int64, count=sizes.sum())
+        flat, lengths = np.insert(flat, np.cumsum(sizes), len(known)), sizes + 1
         pieces = [*self.pieces(list(known)), np.array([self.scorer.model.end], dtype=np.int32)]
         attention = word_chances(self.scorer, flat, lengths, pieces)
         # A word without a corpus count stands nowhere else, so its own text tells whether it was learned.

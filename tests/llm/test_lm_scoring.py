@@ -61,6 +61,14 @@ def test_texts_are_moved_once_and_never_stored(spark, ranks, monkeypatch, capsys
     assert final.count("ReusedExchange") == 1 and final.count("REPARTITION_BY_COL") == 2
 
 
+def test_counts_add_up_over_the_parts_that_a_task_hands_on(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "HELD_WORDS", 3)
+    texts = [("a b b", True), ("b C", False), ("d e f a", True), (None, True), ("c", False), ("", False)]
+    rows = spark.createDataFrame(texts, "text string, learn boolean").coalesce(1)
+    got = {r.word: (r["count"], r.seen) for r in lm_scoring.count_words(rows).collect()}
+    assert got == {"a": (2, 2), "b": (2, 3), "c": (0, 2), "d": (1, 1), "e": (1, 1), "f": (1, 1)}
+
+
 def test_words_encoded_at_once_keep_their_own_ids(ranks):
     """White space beyond ASCII belongs to words and must not join two of them."""
     for words in ([], [b"one"], [b"one", b"2", b"...", "\u00e9t\u00e9".encode()], ["a\u00a0".encode(), "\u2003".encode(), b"b", "c\u3000d".encode()]):
@@ -121,6 +129,15 @@ def test_gradients():
         assert math.isclose((losses[0] - losses[1]) / 2e-5, g[at], rel_tol=1e-3), name
 
 
+def test_very_low_attention_scores_give_finite_results():
+    model = M.fresh_model(np.full(41, 100.0), np.arange(41) % 3 != 1)
+    model.weights["query"], model.weights["key"] = -200 * np.eye(M.WIDTH, dtype=np.float32), 200 * np.eye(M.WIDTH, dtype=np.float32)
+    ids = np.arange(60) % 40
+    assert all(np.isfinite(x).all() for x in M.Scorer(model).score(ids, np.array([60])))
+    loss, gradients = M.loss_and_gradients(model.weights, ids[None, : M.WINDOW], model.classes[ids[None, 1 : M.WINDOW + 1]])
+    assert np.isfinite(loss) and all(np.isfinite(g).all() for g in gradients.values())
+
+
 def test_class_shares_sum_to_one():
     opens = np.arange(5000) % 3 == 0
     classes, shares = M.id_classes(np.random.default_rng(4).integers(0, 500, 5000).astype(float), opens)
